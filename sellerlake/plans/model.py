@@ -15,17 +15,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators import ads, catalog, costs, finance, orders, pnl
+from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
+from sellerlake.operators import ads, catalog, costs, finance, inventory, orders, pnl, policies, returns
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.store import cut_lineage
 
 
 class Model:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
         self.spark = spark
         self.root = root
+        self.as_of = as_of
         self.landing = Landing(spark, root)
 
+    @property
+    def as_of_ts(self):
+        return ts_lit(self.as_of)
+
+    @property
+    def as_of_date(self):
+        return F.to_date(ts_lit(self.as_of))
+
     def raw(self, name: str) -> DataFrame:
         return self.landing.read(name)
 
@@ -62,12 +72,13 @@ class Model:
     @cached_property
     def entries(self) -> DataFrame:
         """The canonical ledger: WB and Ozon entries (Yandex when landed)."""
-        return self.wb_entries[0].unionByName(self.ozon_entries[0]).unionByName(self.yandex_entries)
+        return cut_lineage(
+            self.wb_entries[0].unionByName(self.ozon_entries[0]).unionByName(self.yandex_entries))
 
     # -- facts ------------------------------------------------------------
     @cached_property
     def shipment_lines(self) -> DataFrame:
-        return orders.shipment_lines(self.raw("shipments"))[0]
+        return cut_lineage(orders.shipment_lines(self.raw("shipments"))[0])
 
     @cached_property
     def return_facts(self) -> DataFrame:
@@ -99,3 +110,31 @@ class Model:
     @cached_property
     def product_pnl(self) -> DataFrame:
         return cut_lineage(pnl.product_pnl(self.posting_pnl, self.entries, self.ad_facts, self.catalog))
+
+    @cached_property
+    def inventory_mart(self) -> DataFrame:
+        return cut_lineage(inventory.inventory_mart(self.stock_snapshots, self.shipment_lines, self.catalog,
+                                                    self.cost_history, self.as_of_ts))
+
+    @cached_property
+    def returns_mart(self) -> DataFrame:
+        return returns.returns_mart(self.return_facts, self.shipment_lines)
+
+    @cached_property
+    def ad_mart(self) -> DataFrame:
+        return ads.ad_product_mart(self.ad_facts, self.entries, self.catalog)
+
+    # -- decisions inputs --------------------------------------------------
+    @cached_property
+    def policies(self) -> DataFrame:
+        return self.raw("policies")
+
+    def coverage(self, kind: str) -> DataFrame:
+        return policies.coverage(self.policies, self.catalog, kind)
+
+    def resolved(self, kind: str) -> DataFrame:
+        return policies.resolve(self.policies, self.catalog, kind)
+
+    @cached_property
+    def latest_prices(self) -> DataFrame:
+        return catalog.latest_price_before(self.price_history, self.as_of_ts)
