@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
-from sellerlake.operators import ads, catalog, costs, finance, inventory, orders, pnl, policies, returns
+from sellerlake.operators import (
+    ads, catalog, costs, finance, inventory, orders, pnl, policies, pricing, quality, returns, signals)
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.store import cut_lineage
 
@@ -138,3 +139,57 @@ class Model:
     @cached_property
     def latest_prices(self) -> DataFrame:
         return catalog.latest_price_before(self.price_history, self.as_of_ts)
+
+    @cached_property
+    def competitor_observations(self) -> DataFrame:
+        return costs.import_competitor_prices(self.raw("upload_lines"), self.catalog)
+
+    @cached_property
+    def cost_signals(self) -> DataFrame:
+        return signals.cost_signals(self.posting_pnl, self.shipment_lines, self.return_facts, self.ad_facts,
+                                    self.catalog, self.as_of_date)
+
+    @cached_property
+    def demand(self) -> DataFrame:
+        return signals.demand_signals(self.catalog, self.shipment_lines, self.inventory_mart, self.as_of_date)
+
+    @cached_property
+    def competitor(self) -> DataFrame:
+        return signals.competitor_signals(self.competitor_observations)
+
+    @cached_property
+    def promo_status(self) -> DataFrame:
+        return signals.promo_status(self.raw("promo_offers"), self.connections, self.as_of_ts)
+
+    @cached_property
+    def price_actions(self) -> DataFrame:
+        return self.raw("price_actions")
+
+    @cached_property
+    def pricing_signals(self) -> DataFrame:
+        return cut_lineage(signals.pricing_signals(
+            self.catalog, self.latest_prices, self.cost_history, self.stock_snapshots, self.cost_signals,
+            self.demand, self.competitor, self.promo_status, self.connections, self.price_actions, self.as_of_ts))
+
+    @cached_property
+    def freshness(self) -> DataFrame:
+        return quality.sync_freshness(self.connections, self.as_of_ts)
+
+    @cached_property
+    def price_candidates(self) -> DataFrame:
+        """Signals of every listing joined to its one effective PRICE policy."""
+        pol = self.resolved("PRICE").select("offer_id", "policy_id", "scope", "strategy", "mode", "params")
+        return self.pricing_signals.join(pol, "offer_id", "inner")
+
+    @cached_property
+    def price_evaluations(self) -> DataFrame:
+        """Strategy, constraints and guards for every listing with a PRICE policy (no run filters)."""
+        return cut_lineage(pricing.decide(self.price_candidates, self.as_of_ts))
+
+    @cached_property
+    def pricing_run(self) -> DataFrame:
+        """Decisions for ACTIVE listings on connections whose finance data is fresh."""
+        fresh = self.freshness.where((F.col("domain") == "FINANCE") & (F.col("status") == "FRESH")).select(
+            "connection_id")
+        return (self.price_evaluations.where(F.col("status") == "ACTIVE")
+                .join(F.broadcast(fresh), "connection_id", "left_semi"))
