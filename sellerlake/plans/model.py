@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
 from sellerlake.operators import (
-    ads, catalog, costs, finance, inventory, orders, pnl, policies, pricing, quality, returns, signals)
+    ads, bidding, catalog, costs, finance, inventory, orders, pnl, policies, pricing, promos, quality, returns,
+    signals)
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.store import cut_lineage
 
@@ -193,3 +194,27 @@ class Model:
             "connection_id")
         return (self.price_evaluations.where(F.col("status") == "ACTIVE")
                 .join(F.broadcast(fresh), "connection_id", "left_semi"))
+
+    # -- promotions and bidding ---------------------------------------------
+    @cached_property
+    def promo_candidates(self) -> DataFrame:
+        return promos.candidates(self.promo_status, self.resolved("PROMO"), self.catalog, self.cost_history,
+                                 self.posting_pnl, self.shipment_lines,
+                                 self.pricing_signals.select("offer_id", "available_stock"), self.as_of_ts)
+
+    @cached_property
+    def promo_evaluations(self) -> DataFrame:
+        return promos.evaluate(self.promo_candidates)
+
+    @cached_property
+    def promo_decisions(self) -> DataFrame:
+        return promos.decide(self.promo_evaluations)
+
+    @cached_property
+    def bidding_signals(self) -> DataFrame:
+        return cut_lineage(bidding.bidding_signals(self.resolved("BID"), self.catalog, self.raw("ad_stats"),
+                                                   self.ad_mart, self.product_pnl, self.demand, self.as_of_date))
+
+    @cached_property
+    def bid_run(self) -> DataFrame:
+        return bidding.run(self.bidding_signals)
