@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
 from sellerlake.operators import (
     ads, bidding, catalog, costs, finance, inventory, orders, pnl, policies, pricing, promos, quality, returns,
-    signals)
+    signals, views)
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.store import cut_lineage
 
@@ -218,3 +218,14 @@ class Model:
     @cached_property
     def bid_run(self) -> DataFrame:
         return bidding.run(self.bidding_signals)
+
+    # -- operational views -------------------------------------------------
+    @cached_property
+    def offer_grid(self) -> DataFrame:
+        return views.offer_grid(self.catalog, self.pricing_signals, self.resolved("PRICE"), self.pricing_run,
+                                self.price_actions, self.connections, self.as_of_ts)
+
+    @cached_property
+    def offer_metrics(self) -> DataFrame:
+        return views.offer_metrics(self.catalog, self.inventory_mart, self.posting_pnl, self.returns_mart,
+                                   self.ad_mart, self.as_of_date)
