@@ -262,3 +262,30 @@ def pnl_trend(products: DataFrame, postings: DataFrame, connections: DataFrame)
     out = month.unionByName(by(week_start_sunday(F.col("posting_date")), "week")).unionByName(
         by(F.col("posting_date"), "day"))
     return out.select("workspace_id", "grain", "bucket", "revenue", "costs", "cogs", "advertising", "pnl")
+
+
+def refresh_posting_pnl(mart: DataFrame, entries: DataFrame, new_entries: DataFrame, lines: DataFrame,
+                        history: DataFrame, catalog: DataFrame, connections: DataFrame,
+                        changed_postings: DataFrame | None = None) -> DataFrame:
+    """Recompute only the postings a load touched and replace them in the mart.
+
+    Touched: postings of new entries, every posting of an order a new entry
+    or a touched posting belongs to (order fees are shared across siblings),
+    and ``changed_postings`` (sales or cost changes).  They are recomputed from
+    all their entries, so the result equals a full rebuild.
+    """
+    keys = ["connection_id", "posting_id"]
+    okeys = ["connection_id", "order_id"]
+    touched = new_entries.where(F.col("posting_id").isNotNull()).select(*keys)
+    if changed_postings is not None:
+        touched = touched.unionByName(changed_postings.select(*keys))
+    touched = touched.distinct()
+    posting_orders = entries.where(F.col("posting_id").isNotNull() & F.col("order_id").isNotNull()).select(
+        *keys, "order_id").distinct()
+    orders = (new_entries.where(F.col("order_id").isNotNull()).select(*okeys)
+              .unionByName(posting_orders.join(touched, keys, "left_semi").select(*okeys)).distinct())
+    touched = touched.unionByName(posting_orders.join(orders, okeys, "left_semi").select(*keys)).distinct()
+    scope = (entries.join(touched, keys, "left_semi")
+             .unionByName(entries.where(F.col("posting_id").isNull()).join(orders, okeys, "left_semi")))
+    fresh = posting_pnl(scope, lines, history, catalog, connections)
+    return mart.join(touched, keys, "left_anti").unionByName(fresh.select(*mart.columns))
