@@ -42,10 +42,19 @@ def p(name: str) -> Column:
     return F.col(f"p.{name}")
 
 
-def k_rate() -> Column:
+def k_rate_expr() -> Column:
     """Effective cost rate: commission + r4(logistics per unit / price) + return rate + ad ratio (missing = 0)."""
-    logistics = F.coalesce(ratio(F.col("logistics_per_unit"), F.col("current_price"), 4), F.lit(0))
-    return nz(F.col("commission_rate")) + logistics + nz(F.col("return_rate")) + nz(F.col("ad_cost_ratio"))
+    return nz(F.col("commission_rate")) + F.col("_logi") + nz(F.col("return_rate")) + nz(F.col("ad_cost_ratio"))
+
+
+def k_rate() -> Column:
+    return F.col("_k")
+
+
+def with_rates(df: DataFrame) -> DataFrame:
+    """Adds the shared per-row rates ``_logi`` (logistics share of price) and ``_k`` (effective cost rate)."""
+    x = df.withColumn("_logi", F.coalesce(ratio(F.col("logistics_per_unit"), F.col("current_price"), 4), F.lit(0)))
+    return x.withColumn("_k", k_rate_expr())
 
 
 def _hold(price: Column, reason: Column) -> Column:
@@ -57,8 +66,7 @@ def target_margin() -> Column:
     src = F.coalesce(p("commission_source"), F.lit("AUTO_WITH_MANUAL_FALLBACK"))
     commission = (F.when(src == "AUTO", F.col("commission_rate")).when(src == "MANUAL", p("manual_commission"))
                   .otherwise(F.coalesce(F.col("commission_rate"), p("manual_commission"))))
-    logistics = F.coalesce(ratio(F.col("logistics_per_unit"), F.col("current_price"), 4), F.lit(0))
-    rate = (nz(commission) + logistics
+    rate = (nz(commission) + F.col("_logi")
             + F.when(F.coalesce(p("include_returns"), F.lit(False)), nz(F.col("return_rate"))).otherwise(F.lit(0))
             + F.when(F.coalesce(p("include_ads"), F.lit(False)), nz(F.col("ad_cost_ratio"))).otherwise(F.lit(0)))
     den = F.lit(1) - p("target_margin") - rate
@@ -108,7 +116,7 @@ def stock_balance() -> Column:
 
 
 def margin_floor(min_margin: Column) -> tuple[Column, Column]:
-    """(denominator, floor price) for keeping ``min_margin`` after COGS and the cost rate."""
+    """(denominator, floor price) for keeping ``min_margin`` after COGS and the cost rate (needs ``_k``)."""
     den = F.lit(1) - min_margin - k_rate()
     return den, F.when(den > 0, rnd(F.try_divide(F.col("cogs"), den), 2))
 
@@ -137,37 +145,49 @@ def composite() -> Column:
                     F.when(used == 0, "NO_COMPONENT_PRICE").alias("hold_reason"), used.cast("int").alias("components_used"))
 
 
+STRATEGY_COLUMNS = {
+    "TARGET_MARGIN": "_st_tm", "PRICE_CORRIDOR": "_st_co", "VELOCITY_ADAPTIVE": "_st_ve",
+    "STOCK_BALANCING": "_st_sb", "COMPETITOR_ANCHOR": "_st_ca",
+}
+
+
 def _component_price(name: Column) -> Column:
-    return (F.when(name == "TARGET_MARGIN", target_margin()["raw_price"])
-            .when(name == "PRICE_CORRIDOR", corridor()["raw_price"])
-            .when(name == "VELOCITY_ADAPTIVE", velocity()["raw_price"])
-            .when(name == "STOCK_BALANCING", stock_balance()["raw_price"])
-            .when(name == "COMPETITOR_ANCHOR", competitor_anchor()["raw_price"]))
+    out = None
+    for strategy, col in STRATEGY_COLUMNS.items():
+        c = F.col(f"{col}.raw_price")
+        out = F.when(name == strategy, c) if out is None else out.when(name == strategy, c)
+    return out
+
+
+def with_strategies(df: DataFrame) -> DataFrame:
+    """Evaluates every basic strategy once per row (as struct columns) and then the composite."""
+    x = df.select("*", target_margin().alias("_st_tm"), corridor().alias("_st_co"), velocity().alias("_st_ve"),
+                  stock_balance().alias("_st_sb"), competitor_anchor().alias("_st_ca"))
+    return x.withColumn("_st_cp", composite())
 
 
 def strategy_result(strategy: Column) -> Column:
-    """Struct (raw_price, hold_reason) of the candidate's strategy."""
-    return (F.when(strategy == "TARGET_MARGIN", target_margin())
-            .when(strategy == "PRICE_CORRIDOR", corridor())
-            .when(strategy == "VELOCITY_ADAPTIVE", velocity())
-            .when(strategy == "STOCK_BALANCING", stock_balance())
-            .when(strategy == "COMPETITOR_ANCHOR", competitor_anchor())
-            .when(strategy == "COMPOSITE", composite().dropFields("components_used"))
-            .otherwise(_hold(F.lit(None), F.lit("UNKNOWN_STRATEGY"))))
+    """Struct (raw_price, hold_reason) of the candidate's strategy (after :func:`with_strategies`)."""
+    out = None
+    for name, col in [*STRATEGY_COLUMNS.items(), ("COMPOSITE", "_st_cp")]:
+        c = F.struct(F.col(f"{col}.raw_price").alias("raw_price"), F.col(f"{col}.hold_reason").alias("hold_reason"))
+        out = F.when(strategy == name, c) if out is None else out.when(strategy == name, c)
+    return out.otherwise(_hold(F.lit(None), F.lit("UNKNOWN_STRATEGY")))
 
 
 def apply_strategy(cand: DataFrame) -> DataFrame:
+    x = with_strategies(with_rates(cand))
     r = strategy_result(F.col("strategy"))
-    return cand.withColumn("_s", r).withColumn("raw_price", F.col("_s.raw_price")).withColumn(
-        "hold_reason", F.col("_s.hold_reason")).drop("_s")
+    return x.select("*", r["raw_price"].alias("raw_price"), r["hold_reason"].alias("hold_reason"))
 
 
 def _step(df: DataFrame, name: str, new_price: Column) -> DataFrame:
     """One constraint step: replace the price when ``new_price`` is set and differs, recording ``name``."""
-    changed = new_price.isNotNull() & (new_price != F.col("final_price"))
-    return df.select("*", F.when(changed, new_price).otherwise(F.col("final_price")).alias("_np"),
-                     F.when(changed, F.array_append(F.col("applied"), F.lit(name))).otherwise(F.col("applied")).alias("_na")
-                     ).drop("final_price", "applied").withColumnsRenamed({"_np": "final_price", "_na": "applied"})
+    changed = F.coalesce(new_price.isNotNull() & (new_price != F.col("final_price")), F.lit(False))
+    keep = [c for c in df.columns if c not in ("final_price", "applied")]
+    return df.select(*keep, F.when(changed, new_price).otherwise(F.col("final_price")).alias("final_price"),
+                     F.when(changed, F.array_append(F.col("applied"), F.lit(name))).otherwise(F.col("applied"))
+                     .alias("applied"))
 
 
 def apply_constraints(df: DataFrame) -> DataFrame:
@@ -201,8 +221,10 @@ def margin_after(price: Column) -> Column:
                                    price.cast("decimal(24,8)")), 4))
 
 
-def blocked_by(as_of: Column, price: Column, min_margin: Column, guards: list[str] | None = None) -> Column:
+def blocked_by(as_of: Column, price: Column, min_margin: Column, guards: list[str] | None = None,
+               margin: Column | None = None) -> Column:
     """The first blocking guard, in order, or null."""
+    margin = margin_after(price) if margin is None else margin
     checks = [
         ("MANUAL_LOCK", F.coalesce(F.col("manual_lock"), F.lit(False))),
         ("PROMO", F.coalesce(F.col("promo_active"), F.lit(False))),
@@ -211,7 +233,7 @@ def blocked_by(as_of: Column, price: Column, min_margin: Column, guards: list[st
          | (F.col("data_freshness_at") < as_of - F.expr("INTERVAL 24 HOURS"))),
         ("FREQUENCY", F.col("last_change_at") > as_of - F.expr("INTERVAL 24 HOURS")),
         ("VOLATILITY", F.col("recent_changes") >= 3),
-        ("MARGIN", margin_after(price) < min_margin),
+        ("MARGIN", margin < min_margin),
     ]
     out = F.lit(None).cast("string")
     for name, cond in reversed(checks):
@@ -222,8 +244,8 @@ def blocked_by(as_of: Column, price: Column, min_margin: Column, guards: list[st
 
 def apply_guards(df: DataFrame, as_of: Column) -> DataFrame:
     mm = F.coalesce(p("min_margin"), F.lit(DEFAULT_MIN_MARGIN).cast(D6))
-    return (df.withColumn("margin_after", margin_after(F.col("final_price")))
-            .withColumn("blocked_by", blocked_by(as_of, F.col("final_price"), mm)))
+    x = df.withColumn("margin_after", margin_after(F.col("final_price")))
+    return x.withColumn("blocked_by", blocked_by(as_of, F.col("final_price"), mm, margin=F.col("margin_after")))
 
 
 def decide(cand: DataFrame, as_of: Column) -> DataFrame:

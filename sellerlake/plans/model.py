@@ -80,7 +80,7 @@ class Model:
     # -- facts ------------------------------------------------------------
     @cached_property
     def shipment_lines(self) -> DataFrame:
-        return cut_lineage(orders.shipment_lines(self.raw("shipments"))[0])
+        return orders.shipment_lines(self.raw("shipments"))[0]
 
     @cached_property
     def return_facts(self) -> DataFrame:
@@ -111,12 +111,12 @@ class Model:
 
     @cached_property
     def product_pnl(self) -> DataFrame:
-        return cut_lineage(pnl.product_pnl(self.posting_pnl, self.entries, self.ad_facts, self.catalog))
+        return pnl.product_pnl(self.posting_pnl, self.entries, self.ad_facts, self.catalog)
 
     @cached_property
     def inventory_mart(self) -> DataFrame:
-        return cut_lineage(inventory.inventory_mart(self.stock_snapshots, self.shipment_lines, self.catalog,
-                                                    self.cost_history, self.as_of_ts))
+        return inventory.inventory_mart(self.stock_snapshots, self.shipment_lines, self.catalog,
+                                        self.cost_history, self.as_of_ts)
 
     @cached_property
     def returns_mart(self) -> DataFrame:
@@ -185,6 +185,7 @@ class Model:
     @cached_property
     def price_evaluations(self) -> DataFrame:
         """Strategy, constraints and guards for every listing with a PRICE policy (no run filters)."""
+        # A lineage cut here also keeps the large decision expressions out of downstream plans.
         return cut_lineage(pricing.decide(self.price_candidates, self.as_of_ts))
 
     @cached_property
@@ -212,8 +213,8 @@ class Model:
 
     @cached_property
     def bidding_signals(self) -> DataFrame:
-        return cut_lineage(bidding.bidding_signals(self.resolved("BID"), self.catalog, self.raw("ad_stats"),
-                                                   self.ad_mart, self.product_pnl, self.demand, self.as_of_date))
+        return bidding.bidding_signals(self.resolved("BID"), self.catalog, self.raw("ad_stats"),
+                                       self.ad_mart, self.product_pnl, self.demand, self.as_of_date)
 
     @cached_property
     def bid_run(self) -> DataFrame:

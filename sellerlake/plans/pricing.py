@@ -77,10 +77,10 @@ def price_competitor_anchor(spark: SparkSession, root: str) -> DataFrame:
 def price_composite(spark: SparkSession, root: str) -> DataFrame:
     """Composite strategy results with the number of components that gave a price."""
     m = Model(spark, root)
-    c = pricing.with_params(m.price_candidates.where(F.col("strategy") == "COMPOSITE"))
-    r = c.withColumn("_r", pricing.composite())
-    return r.select("offer_id", "policy_id", F.col("_r.components_used").alias("components_used"),
-                    F.col("_r.raw_price").alias("raw_price"), F.col("_r.hold_reason").alias("hold_reason"))
+    c = pricing.with_strategies(pricing.with_rates(
+        pricing.with_params(m.price_candidates.where(F.col("strategy") == "COMPOSITE"))))
+    return c.select("offer_id", "policy_id", F.col("_st_cp.components_used").alias("components_used"),
+                    F.col("_st_cp.raw_price").alias("raw_price"), F.col("_st_cp.hold_reason").alias("hold_reason"))
 
 
 def apply_price_constraints(spark: SparkSession, root: str) -> DataFrame:
