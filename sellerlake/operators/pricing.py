@@ -268,3 +268,26 @@ def decide(cand: DataFrame, as_of: Column) -> DataFrame:
         F.coalesce(F.col("raw_price").cast("string"), F.lit("-")), F.coalesce(F.col("final_price").cast("string"), F.lit("-")),
         F.array_join(F.col("applied"), ", "), F.coalesce(F.col("blocked_by"), F.lit("none")))
     return x.withColumn("explanation", explanation)
+
+
+def bulk_changes(requests: DataFrame, signals_: DataFrame, as_of: Column) -> DataFrame:
+    """A user's requested prices through the lock, promotion and stale-data checks.
+
+    ``requests`` holds (offer_id, requested_price).  Unknown offers and
+    unchanged prices are SKIPPED; the marketplace minimum floors the price;
+    the first firing guard BLOCKS it; otherwise it is CHANGED.
+    """
+    sig = signals_.withColumn("_known", F.lit(True))
+    x = with_rates(requests.join(sig, "offer_id", "left"))
+    unknown = F.col("_known").isNull()
+    unchanged = F.col("current_price").isNull() | (F.col("requested_price") == F.col("current_price"))
+    mp = F.col("marketplace_min_price")
+    final = F.when(unknown | unchanged, F.lit(None)).otherwise(
+        F.when(mp.isNotNull(), F.greatest(F.col("requested_price"), mp)).otherwise(F.col("requested_price")))
+    x = x.withColumn("final_price", final.cast("decimal(18,2)"))
+    guard = blocked_by(as_of, F.col("final_price"), F.lit(0), guards=["MANUAL_LOCK", "PROMO", "STALE_DATA"])
+    outcome = (F.when(unknown, "SKIPPED").when(unchanged, "SKIPPED").when(guard.isNotNull(), "BLOCKED")
+               .otherwise("CHANGED"))
+    reason = F.when(unknown, "UNKNOWN_OFFER").when(unchanged, "UNCHANGED").otherwise(guard)
+    return x.select("offer_id", "requested_price", "final_price", outcome.alias("outcome"), reason.alias("reason"),
+                    margin_after(F.col("final_price")).alias("margin_after"))

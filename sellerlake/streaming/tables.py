@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,12 @@ class VersionedTable:
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
     def replace(self, df: DataFrame, batch_id: int) -> None:
-        """Publish ``df`` as the next version; a retried batch writes a fresh directory."""
-        publish(df, self.path, version=f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        """Publish ``df`` as the next version.
+
+        Versions are ordered by commit time (several streams may update one
+        table), and a retried batch writes a fresh directory.
+        """
+        publish(df, self.path, version=f"{time.time_ns():020d}-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Upsert ``batch`` by key and publish; returns the changed rows."""
