@@ -39,8 +39,9 @@ def stream_snapshots(spark: SparkSession, landing: str, work: str, max_files_per
                                    & (F.coalesce(all_raw["warehouse_ext"], all_raw["stock_type"]) == keyed["warehouse_key"])
                                    & (all_raw["captured_at"] == keyed["captured_at"]), "left_semi")
         fresh = stock_snapshots(touched_raw)
-        kept = snaps.current().join(keyed, SNAPSHOT_KEYS, "left_anti")
-        snaps.replace(kept.unionByName(fresh.select(*kept.columns)), batch_id)
+        cols = probe.schema.fieldNames()
+        kept = snaps.current().join(keyed, SNAPSHOT_KEYS, "left_anti").select(*cols)
+        snaps.replace(kept.unionByName(fresh.select(*cols)), batch_id)
 
     q = (reader.parquet(landing).writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{work}/_checkpoints/snapshots").trigger(availableNow=True).start())

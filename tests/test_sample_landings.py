@@ -50,4 +50,5 @@ def test_stream_finance_equals_batch_with_restart(spark, data_dir, scratch):
 def test_stream_snapshots_equal_batch(spark, data_dir, scratch):
     _split(f"{data_dir}/stock_captures.parquet", f"{scratch}/in/stock", 4, "captured_at")
     t = stream_snapshots(spark, f"{scratch}/in/stock", f"{scratch}/work", max_files_per_trigger=1)
-    assert _same(t.current(), ingest.ingest_stock_snapshots(spark, data_dir))
+    batch = ingest.ingest_stock_snapshots(spark, data_dir)
+    assert _same(t.current().select(*batch.columns), batch)
