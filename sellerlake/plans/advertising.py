@@ -76,3 +76,13 @@ def high_drr_cluster(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return (pol.select("policy_id", "target_drr_pct").join(managed, "policy_id").join(high, "policy_id")
             .where((F.col("managed") > 0) & (F.col("high") > 0.2 * F.col("managed")))
             .select("policy_id", "target_drr_pct", "managed", "high"))
+
+
+def price_cuts_with_high_drr(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Price cuts decided in this run for seller SKUs whose advertising already costs over 15 % of revenue."""
+    m = Model(spark, root, as_of)
+    cuts = (m.pricing_run.where((F.col("decision") == "CHANGE") & (F.col("change_pct") < 0))
+            .select("offer_id", "connection_id", "seller_sku", "change_pct"))
+    drr = ads.high_drr(m.ad_facts, m.entries, m.catalog, m.as_of_date).select("connection_id", "seller_sku", "drr_pct")
+    return cuts.join(drr, ["connection_id", "seller_sku"]).select(
+        "offer_id", "connection_id", "seller_sku", "change_pct", "drr_pct")
