@@ -5,10 +5,9 @@ most 23 components have, by the pigeonhole principle, a chunk with at most one d
 document therefore files every chunk five times, leaving out one component at a time, and such
 pairs surely meet under a common key.  At a similarity of 0.8, 12 components differ on average.
 
-Under a key, documents aren't all paired with each other.  They are first compared with the
-smallest id there (the pivot).  Two documents that both match it are in its component already; only
-those that don't are compared with others, and the triangle inequality of the Jaccard distance
-rules out most of these pairs without losing a link.
+Under a key, documents aren't all paired with each other.  Each round compares them with one of
+them, the pivot, and leaves out those already in its component.  Groups of copies thus merge after a
+few rounds, and only pairs that then still are in different components are compared one by one.
 """
 
 from __future__ import annotations
@@ -22,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.llm.components import components
-from sellerlake.llm.shared import stored
+from sellerlake.llm.shared import discard, stored
 
 CHUNKS, PER_CHUNK = 12, 5
+#: Rounds with a pivot before the remaining pairs are compared one by one.
+MOST_TURNS = 8
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * PER_CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(1, 1 << 63, CHUNKS * PER_CHUNK, dtype=np.uint64)
@@ -105,6 +106,18 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.select("a", "b", "both", (F.col("sum") - F.col("both")).alias("either"))
 
 
+def with_component(met: DataFrame, links: DataFrame) -> DataFrame:
+    """``key`` and ``id`` with the id's ``component`` so far."""
+    return met.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
+
+
+def pairs_left(placed: DataFrame) -> int:
+    """How many pairs under a common key are in different components."""
+    parts = placed.groupBy("key", "component").count()
+    keys = parts.groupBy("key").agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("left"))
+    return keys.agg(F.sum("left")).first()[0] or 0
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -118,24 +131,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = usable.join(classes.where("rows > 1"), ["same", "n_shingles"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     copies = stored(copies.where("a != b").distinct(), "copies")
     filed = usable.join(copies.select(F.col("a").alias("id")), "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    pivots = filed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("most")).where("pivot < most").select("key", "pivot")
-    met = stored(filed.join(pivots, "key").where("id != pivot"), "met")  # an id is filed once under a key unless its row repeats
+    shared = filed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
+    met = stored(filed.join(shared, "key").select("key", "id"), "met")
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    wanted = met.select("id").union(met.select("pivot")).distinct()
-    sets = stored(shingle_sets(texts.join(wanted, "id", "left_semi"), width).dropDuplicates(["id"]), "sets")
-    starred = stored(compared(met.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "starred")
+    sets = shingle_sets(texts.join(met.select("id").distinct(), "id", "left_semi"), width)
+    sets = stored(sets.dropDuplicates(["id"]), "sets")
     linked = F.expr(f"100 * both >= {percent} * either")
-
-    far = (1 - F.col("both") / F.col("either")).alias("far")
-    placed = met.join(starred.select(F.col("a").alias("id"), F.col("b").alias("pivot"), far, linked.alias("linked")), ["id", "pivot"])
-    strays = placed.where("not linked").select("key", F.col("id").alias("a"), F.col("far").alias("far_a"))
-    others = placed.select("key", F.col("id").alias("b"), F.col("far").alias("far_b"), F.col("linked").alias("linked_b"))
-    near = F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9
-    rest = strays.join(others, "key").where(near & (F.col("linked_b") | (F.col("a") < F.col("b")))).select("a", "b").distinct()
-    links = starred.where(linked).select("a", "b").unionByName(compared(rest, sets).where(linked).select("a", "b")).unionByName(copies)
-
+    links = copies.limit(0)
+    placed, rows = met.withColumn("component", F.col("id")), met.count()
+    for turn in range(MOST_TURNS):
+        pivots = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component")).alias("pivot"))
+        pairs = placed.join(pivots, "key").where("component != pivot.component").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
+        links = links.unionByName(stored(compared(pairs.distinct(), sets).where(linked).select("a", "b"), "matched"))
+        placed = stored(with_component(met, links), "placed")
+        if pairs_left(placed) <= rows:
+            break
+    others = placed.toDF("key", "b", "component_b")
+    rest = placed.withColumnRenamed("id", "a").join(others, "key").where("component < component_b").select("a", "b").distinct()
+    links = links.unionByName(compared(rest, sets).where(linked).select("a", "b")).unionByName(copies)
     found = components(links)
+    discard(sets, met)
     own = signed.select("id", "n_shingles").join(found, "id", "left")
     component = F.coalesce("component_id", "id")
     return own.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
