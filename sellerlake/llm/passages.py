@@ -7,8 +7,10 @@ leaves as soon as its string is unique:
    window, so every shared 50-byte string still shares a seed at the same place in it.
 2. *Surroundings*: the up to 75 bytes that all windows round a shared seed span.  If a smaller id
    has the same, all of them are repeated; this settles the inside of long passages.
-3. *Windows* of 50 bytes, as pairs of 25-byte names 25 bytes apart, where seeds are shared but
-   surroundings differ: at the ends of passages and round edits.
+3. *Halves*: where surroundings differ, the seed with the 12 bytes before or the 13 after it, one of
+   which every window round it has.
+4. *Windows* of 50 bytes, as pairs of 25-byte names 25 bytes apart, round the halves that are
+   shared: at the ends of passages and next to edits.
 
 Strings are told apart by 64-bit names.
 """
@@ -26,10 +28,11 @@ from pyspark.sql import types as T
 
 from sellerlake.llm.bpe import slices
 from sellerlake.llm.near_dedup import mixed
-from sellerlake.llm.shared import stored
+from sellerlake.llm.shared import discard, stored
 
 SEED = 25
 WINDOW = 2 * SEED
+BEFORE = SEED // 2
 LETTERS = np.random.default_rng(25).integers(1, 1 << 63, 256, dtype=np.uint64)
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -78,6 +81,12 @@ class Texts:
         place = ((at - start) << 8 | (end - start)).astype(np.uint64)
         return mixed(mixed(mixed(self.names[start] * A + self.names[start + SEED]) * B + self.names[end - SEED]) * C + place)
 
+    def halves(self, at: np.ndarray, doc: np.ndarray) -> list[np.ndarray]:
+        """Names of the seed with 12 bytes before it and with 13 after it; 0 where the text is too short."""
+        left = mixed(self.names[np.maximum(at - BEFORE, 0)] * B + self.names[at])
+        right = mixed(self.names[at] * A + self.names[at + SEED - BEFORE])
+        return [np.where(at - BEFORE >= self.begins[doc], left, np.uint64(0)), np.where(at + WINDOW - BEFORE <= self.ends[doc], right, np.uint64(0))]
+
     def windows(self, start: np.ndarray) -> np.ndarray:
         return mixed(self.names[start] * C + self.names[start + SEED])
 
@@ -114,18 +123,21 @@ def surroundings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             at, counts = lists(batch.column("at"))
             shared, _ = lists(batch.column("shared"))
             doc = np.repeat(np.arange(len(ids)), counts)
-            yield table({"name": texts.surroundings(at + texts.begins[doc], doc), "id": ids[doc], "at": at, "shared": shared})
+            place = at + texts.begins[doc]
+            left, right = texts.halves(place, doc)
+            yield table({"name": texts.surroundings(place, doc), "id": ids[doc], "at": at, "shared": shared, "left": left, "right": right})
 
 
 def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text", 1 << 20):
             texts, ids = Texts(batch.column("text")), batch.column("id").to_numpy(zero_copy_only=False)
-            at, counts = lists(batch.column("at"))
+            (low, counts), (high, _) = lists(batch.column("low")), lists(batch.column("high"))
             doc = np.repeat(np.arange(len(ids)), counts)
             marks = np.zeros(len(texts.data) + 1, np.int64)
-            np.add.at(marks, np.maximum(texts.begins[doc], at + texts.begins[doc] - SEED), 1)
-            np.add.at(marks, np.minimum(texts.ends[doc] - WINDOW, at + texts.begins[doc]) + 1, -1)
+            low, high = np.maximum(low, 0) + texts.begins[doc], np.minimum(high + texts.begins[doc], texts.ends[doc] - WINDOW)
+            np.add.at(marks, low[low <= high], 1)
+            np.add.at(marks, high[low <= high] + 1, -1)
             start = np.flatnonzero(np.cumsum(marks) > 0)
             doc = np.searchsorted(texts.ends, start, side="right")
             yield table({"name": texts.windows(start), "id": ids[doc], "at": (start - texts.begins[doc]).astype(np.int32)})
@@ -171,19 +183,30 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places = offered.join(seeds, "name").groupBy("id").agg(F.collect_list(F.struct("at", "shared")).alias("seeds"))
     places = stored(places.select("id", F.col("seeds.at").alias("at"), F.col("seeds.shared").alias("shared")), "places")
 
-    spans = usable.join(places, "id").select("id", "text", "at", "shared").mapInArrow(surroundings_of, "name long, id long, at int, shared long")
+    spans = usable.join(places, "id").select("id", "text", "at", "shared").mapInArrow(surroundings_of, "name long, id long, at int, shared long, left long, right long")
     spans = stored(spans, "surroundings")
+    discard(seeds, places)
     first = spans.select("name", "id").distinct().groupBy("name").agg(F.min("id").alias("first"), F.count("*").alias("same"))
-    settled = stored(spans.join(first, "name").select("id", "at", "first", (F.col("same") < F.col("shared")).alias("varied")), "settled")
-    inner = settled.where("first < id").select("id", F.greatest(F.lit(0), F.col("at") - SEED).alias("start"), (F.col("at") + WINDOW).alias("end"))
-
-    open_ = settled.where("first = id and varied").groupBy("id").agg(F.collect_list("at").alias("at"))
-    windows = stored(usable.join(open_, "id").select("id", "text", "at").mapInArrow(windows_of, "name long, id long, at int"), "windows")
+    varied = (F.col("first") == F.col("id")) & (F.col("same") < F.col("shared"))
+    settled = spans.join(first, "name").where((F.col("first") < F.col("id")) | varied)
+    settled = stored(settled.select("id", "at", varied.alias("open"), *(F.when(varied, F.col(h)).alias(h) for h in ("left", "right"))), "settled")
+    discard(spans)
+    inner = settled.where("not open").select("id", F.greatest(F.lit(0), F.col("at") - SEED).alias("start"), (F.col("at") + WINDOW).alias("end"))
+
+    sides = F.explode(F.array(F.struct(F.col("left").alias("name"), (F.col("at") - SEED).alias("low"), (F.col("at") - BEFORE).alias("high")),
+                              F.struct(F.col("right").alias("name"), (F.col("at") - BEFORE).alias("low"), F.col("at").alias("high"))))
+    halves = settled.where("open").select("id", sides.alias("side")).select("id", "side.*").where("name != 0")
+    twice = halves.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("name")
+    ranges = halves.join(twice, "name").groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    ranges = stored(ranges.select("id", F.col("ranges.low").alias("low"), F.col("ranges.high").alias("high")), "ranges")
+    windows = usable.join(ranges, "id").select("id", "text", "low", "high").mapInArrow(windows_of, "name long, id long, at int")
+    windows = stored(windows, "windows")
     again = windows.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("name", "first")
     outer = windows.join(again, "name").where("first < id").select("id", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
 
     found = inner.unionByName(outer).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = stored(found.select(F.col("id").alias("__id"), F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "spans")
+    discard(settled, ranges, windows)
     others = [c for c in docs.columns if c not in (text, "starts", "ends", "kept_bytes", "n_removed", "n_spans")]
     joined = docs.select(*others, F.col(text).alias("text")).join(found, F.col(doc_id) == F.col("__id"), "left").drop("__id")
     kept = [docs.schema[c] for c in others]
