@@ -101,8 +101,8 @@ def _hold() -> Column:
 def economy_hold() -> Column:
     drr, t = F.col("drr_pct"), bp("target_drr_pct")
     return (F.when(F.col("current_bid").isNull() | drr.isNull() | t.isNull(), _hold())
-            .when(drr > t * F.lit(1.10), _result(F.lit("BID_DOWN"), step(False, 15)))
-            .when((drr < t * F.lit(0.90)) & (F.col("roas") > 1), _result(F.lit("BID_UP"), step(True, 10)))
+            .when(drr > t * F.expr("1.10BD"), _result(F.lit("BID_DOWN"), step(False, 15)))
+            .when((drr < t * F.expr("0.90BD")) & (F.col("roas") > 1), _result(F.lit("BID_UP"), step(True, 10)))
             .otherwise(_hold()))
 
 

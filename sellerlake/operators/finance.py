@@ -245,90 +245,41 @@ def normalize_ozon_finance(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(entries), quarantine
 
 
-# Yandex service-charge labels: the first keyword contained in the trimmed
-# label (case-sensitive), in this priority order, gives the entry type and the
-# measure the negated charge goes to.  Unmatched labels are OTHER.
-YANDEX_SERVICE_KEYWORDS = [
-    ("Обратная логистика", "DELIVERY", "logistics_cost_amount"),
-    ("Return delivery", "DELIVERY", "logistics_cost_amount"),
-    ("Возврат", "DELIVERY", "logistics_cost_amount"),
-    ("Размещение заказа", "MARKETPLACE_COMMISSION", "marketplace_commission_amount"),
-    ("Комиссия", "MARKETPLACE_COMMISSION", "marketplace_commission_amount"),
-    ("Fee for order placement", "MARKETPLACE_COMMISSION", "marketplace_commission_amount"),
-    ("Логистика", "DELIVERY", "logistics_cost_amount"),
-    ("Доставка", "DELIVERY", "logistics_cost_amount"),
-    ("Продвижение", "ADVERTISING", "marketing_cost_amount"),
-    ("Boost", "ADVERTISING", "marketing_cost_amount"),
-    ("Хранение", "STORAGE", "storage_cost_amount"),
-    ("Storage", "STORAGE", "storage_cost_amount"),
-    ("Размещение товаров на витрине", "OTHER", "other_marketplace_charges_amount"),
-    ("Placement of goods", "OTHER", "other_marketplace_charges_amount"),
-    ("Перечисление", "ACQUIRING", "acquiring_commission_amount"),
-    ("Transfer of payment", "ACQUIRING", "acquiring_commission_amount"),
-    ("Штраф", "PENALTY", "penalties_amount"),
-    ("Penalty", "PENALTY", "penalties_amount"),
-    ("Отмена", "PENALTY", "penalties_amount"),
-    ("Cancellation", "PENALTY", "penalties_amount"),
-    ("Субсидия", "COMPENSATION", "compensation_amount"),
-    ("Subsidy", "COMPENSATION", "compensation_amount"),
-    ("Компенсация", "COMPENSATION", "compensation_amount"),
-]
-
-
-def normalize_yandex_finance(services: DataFrame, realization: DataFrame) -> DataFrame:
-    """Yandex service charges and realisation lines → entries.
-
-    A service charge is negated into the measure of its label's first
-    contained keyword (else other charges), dated by service time, else order
-    time, else act date.  Realisation revenue is unit price × units handed to
-    delivery, dated by delivery, else order time.  Yandex sends order ids
-    only, so the order id doubles as the posting id.
+def normalize_yandex_finance(lines: DataFrame, taxonomy: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Yandex service charges and realisation lines → ``(entries, undated lines)``.
+
+    A service charge is negated and dated by service, else order, else act
+    date.  ``taxonomy`` maps its ``label`` (compared trimmed and in lower case)
+    to an ``entry_type`` and the ``measure`` it counts under; labels that it
+    lacks are other marketplace charges.  Realisation revenue is unit price ×
+    units handed to delivery, dated by delivery, else order.  Yandex sends
+    order ids only, so the order id doubles as the posting id.
     """
-    label = F.trim(F.coalesce(F.col("service_name"), F.lit("")))
-    kw = None
-    for i, (word, _, _) in enumerate(YANDEX_SERVICE_KEYWORDS):
-        kw = (F.when(label.contains(word), F.lit(i)) if kw is None else kw.when(label.contains(word), F.lit(i)))
-    svc = services.dropDuplicates(["connection_id", "service_id"]).withColumn("_kw", kw)
-    date = F.coalesce(iso_date(F.col("service_time")), iso_date(F.col("order_time")), iso_date(F.col("act_date")))
-    charge = -nz(F.col("amount"))
-    sku = F.when(F.col("marketplace_sku") != 0, F.col("marketplace_sku"))
-    order = _blank_to_null(F.col("order_id"))
-    cols = {m: F.lit(0) for m in MEASURES}
-    etype = F.lit("OTHER")
-    for i, (_, et, _) in enumerate(YANDEX_SERVICE_KEYWORDS):
-        etype = F.when(F.col("_kw") == i, F.lit(et)).otherwise(etype)
-    for measure in set(m for _, _, m in YANDEX_SERVICE_KEYWORDS):
-        idx = [i for i, (_, _, mm) in enumerate(YANDEX_SERVICE_KEYWORDS) if mm == measure]
-        hit = F.col("_kw").isin(idx)
-        if measure == "other_marketplace_charges_amount":
-            hit = hit | F.col("_kw").isNull()
-        cols[measure] = F.when(hit, charge).otherwise(F.lit(0))
-    svc_entries = svc.select(
-        "connection_id",
-        F.concat_ws(":", F.lit("svc"), F.col("order_id"), F.col("shop_sku"), F.col("service_id")).alias("entry_key"),
+    rows = lines.dropDuplicates(["line_id"])
+    rows = rows.withColumn("_label", F.lower(F.trim("service_name")))
+    if taxonomy is None:
+        rows = rows.withColumns({"_type": F.lit(None).cast("string"), "_measure": F.lit(None).cast("string")})
+    else:
+        known = taxonomy.groupBy(F.lower(F.trim("label")).alias("_label")).agg(
+            F.min(F.struct("entry_type", "measure")).alias("_to"))
+        rows = rows.join(known, "_label", "left").withColumns({"_type": F.col("_to.entry_type"), "_measure": F.col("_to.measure")})
+    service = F.col("report") == "SERVICES"
+    amount = F.when(service, -nz(F.col("total_amount"))).otherwise(nz(F.col("unit_price")) * nz(F.col("delivered_count")))
+    measure = F.when(service, F.coalesce("_measure", F.lit("other_marketplace_charges_amount"))).otherwise("revenue_amount")
+    order, sku = F.col("order_id").cast("string"), F.lit(None).cast("long")
+    date = F.when(service, F.coalesce(iso_date(F.col("service_time")), iso_date(F.col("order_created")), iso_date(F.col("act_date")))
+                  ).otherwise(F.coalesce(iso_date(F.col("delivery_date")), iso_date(F.col("order_created"))))
+    rows = rows.withColumn("_date", date)
+    entries = rows.where(F.col("_date").isNotNull()).select(
+        "connection_id", F.col("line_id").cast("string").alias("entry_key"),
         order.alias("posting_id"), order.alias("order_id"), sku.alias("marketplace_sku"),
-        _blank_to_null(F.col("shop_sku")).alias("seller_sku"),
-        date.alias("finance_date"), etype.alias("entry_type"),
+        _blank_to_null(F.trim("shop_sku")).alias("seller_sku"), F.col("_date").alias("finance_date"),
+        F.when(service, F.coalesce("_type", F.lit("OTHER"))).otherwise("SALE_ACCRUAL").alias("entry_type"),
         attribution(order, order, sku).alias("attribution_level"),
-        *[cols[m].alias(m) for m in MEASURES],
-        charge.alias("net_payout"),
-    )
-    real = realization.dropDuplicates(["connection_id", "order_id", "shop_sku"])
-    revenue = nz(F.col("unit_price")) * nz(F.col("delivered_units"))
-    rcols = {m: F.lit(0) for m in MEASURES}
-    rcols["revenue_amount"] = revenue
-    real_entries = real.select(
-        "connection_id",
-        F.concat_ws(":", F.lit("sale"), F.col("order_id"), F.col("shop_sku")).alias("entry_key"),
-        order.alias("posting_id"), order.alias("order_id"), sku.alias("marketplace_sku"),
-        _blank_to_null(F.col("shop_sku")).alias("seller_sku"),
-        F.coalesce(iso_date(F.col("delivery_time")), iso_date(F.col("order_time"))).alias("finance_date"),
-        F.lit("SALE_ACCRUAL").alias("entry_type"),
-        attribution(order, order, sku).alias("attribution_level"),
-        *[rcols[m].alias(m) for m in MEASURES],
-        revenue.alias("net_payout"),
+        *[F.when(measure == m, amount).otherwise(F.lit(0)).alias(m) for m in MEASURES],
+        amount.alias("net_payout"),
     )
-    return _finish(svc_entries.unionByName(real_entries).where(F.col("finance_date").isNotNull()))
+    return _finish(entries), rows.where(F.col("_date").isNull()).select(*lines.columns)
 
 
 def unmapped_labels(wb_rows: DataFrame, ozon_ops: DataFrame) -> DataFrame:

@@ -216,9 +216,8 @@ def pnl_summary(products: DataFrame, postings: DataFrame, connections: DataFrame
     m = m.join(res, ["workspace_id", "period"], "left").withColumn("residual", money(nz(F.col("residual"))))
     m = m.withColumn("residual_pct", F.when(F.col("net_payout") != 0, rnd(
         ratio(F.abs(F.col("residual")), F.abs(F.col("net_payout")), 4) * 100, 2)).otherwise(F.lit(0).cast("decimal(18,2)")))
-    prev = m.select("workspace_id", F.col("period").alias("_pp"), *[F.col(c).alias(f"_prev_{c}") for c, _ in DELTA_MEASURES])
-    j = m.join(prev, (m["workspace_id"] == prev["workspace_id"]) & (prev["_pp"] == prev_period(m["period"])), "left"
-               ).drop(prev["workspace_id"])
+    prev = m.select(F.col("workspace_id").alias("_pw"), F.col("period").alias("_pp"), *[F.col(c).alias(f"_prev_{c}") for c, _ in DELTA_MEASURES])
+    j = m.join(prev, (F.col("workspace_id") == F.col("_pw")) & (F.col("_pp") == prev_period(F.col("period"))), "left")
     deltas = [F.when(F.col(f"_prev_{c}") != 0,
                      rnd(ratio(F.col(c) - F.col(f"_prev_{c}"), F.abs(F.col(f"_prev_{c}")), 4) * 100, 2)).alias(name)
               for c, name in DELTA_MEASURES]

@@ -132,16 +132,18 @@ def price_mismatches(actions: DataFrame, history: DataFrame, warn_pct: float = 1
 
 def stock_mismatches(catalog: DataFrame, snapshots: DataFrame, units: int = 10, pct: float = 20) -> DataFrame:
     """Active listings whose current total stock differs from the previous snapshot's by over
-    ``units`` or ``pct`` %; a zero snapshot against non-zero stock counts as 100 %, equal values never."""
-    per_time = snapshots.groupBy("offer_id", "captured_at").agg(F.sum("available").cast("long").alias("total"))
-    w = Window.partitionBy("offer_id").orderBy(F.col("captured_at").desc())
-    ranked = per_time.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
-    cur = ranked.where(F.col("_r") == 1).select("offer_id", F.col("total").alias("current_stock"),
-                                                F.col("captured_at").alias("current_at"))
-    prev = ranked.where(F.col("_r") == 2).select("offer_id", F.col("total").alias("snapshot_stock"),
-                                                 F.col("captured_at").alias("snapshot_at"))
-    x = catalog.where(F.col("status") == "ACTIVE").select("offer_id", "connection_id").join(cur, "offer_id").join(
-        prev, "offer_id")
+    ``units`` or ``pct`` %; a zero snapshot against non-zero stock counts as 100 %, equal values never.
+
+    Warehouses are captured at different times, so each one's latest count is set against its own
+    previous count before adding up; a warehouse seen only once is left out."""
+    w = Window.partitionBy("offer_id", "warehouse_key").orderBy(F.col("captured_at").desc())
+    ranked = snapshots.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
+    one = ranked.groupBy("offer_id", "warehouse_key").agg(
+        *[F.max(F.when(F.col("_r") == r, F.col(c))).alias(f"{c}_{r}") for c in ("available", "captured_at") for r in (1, 2)])
+    both = one.where(F.col("captured_at_2").isNotNull()).groupBy("offer_id").agg(
+        F.sum("available_1").cast("long").alias("current_stock"), F.max("captured_at_1").alias("current_at"),
+        F.sum("available_2").cast("long").alias("snapshot_stock"), F.max("captured_at_2").alias("snapshot_at"))
+    x = catalog.where(F.col("status") == "ACTIVE").select("offer_id", "connection_id").join(both, "offer_id")
     d = F.abs(F.col("current_stock") - F.col("snapshot_stock"))
     p = F.when(F.col("snapshot_stock") == 0, F.when(d > 0, F.lit(100))).otherwise(
         rnd(F.try_divide(d.cast("decimal(20,4)"), F.col("snapshot_stock").cast("decimal(20,4)")) * 100, 2))
@@ -172,3 +174,18 @@ def measure_spikes(entries: DataFrame, lookback: int = 30, min_days: int = 7, fa
     base = rnd(F.col("_med"), 4)
     return (x.where((F.col("_n") >= min_days) & (base > 0) & (F.col("value") > factor * base))
             .select("connection_id", "measure", "day", money(F.col("value")).alias("value"), base.alias("baseline")))
+
+
+def promo_mismatches(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Products whose latest succeeded action and latest reported participation disagree.
+
+    PARTICIPATE expects PARTICIPATING; DECLINE and DEACTIVATE expect ELIGIBLE.
+    """
+    keys = ["connection_id", "campaign_id", "marketplace_sku"]
+    done = actions.where(F.col("status") == "SUCCEEDED").groupBy(*keys).agg(
+        F.max(F.struct("updated_at", "action_id", "decision")).alias("last"))
+    now = products.groupBy(*keys).agg(F.max(F.struct("synced_at", "participation", "offer_id")).alias("now"))
+    expected = F.when(F.col("last.decision") == "PARTICIPATE", "PARTICIPATING").otherwise("ELIGIBLE")
+    return done.join(now, keys).where(expected != F.col("now.participation")).select(
+        "campaign_id", "marketplace_sku", "connection_id", F.col("now.offer_id").alias("offer_id"), F.col("last.decision").alias("decision"),
+        F.col("now.participation").alias("participation"), expected.alias("expected_participation"))

@@ -52,9 +52,8 @@ def returns_summary(mart: DataFrame, connections: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products_with_returns"))
     g = g.withColumn("return_rate_pct",
                      F.when(F.col("sold_units") > 0, ratio(F.col("returned_units"), F.col("sold_units"), 2, 100)))
-    prev = g.select("workspace_id", F.col("period").alias("_pp"), F.col("return_rate_pct").alias("_prev_rate"))
-    j = g.join(prev, (g["workspace_id"] == prev["workspace_id"]) & (prev["_pp"] == prev_period(g["period"])),
-               "left").drop(prev["workspace_id"])
+    prev = g.select(F.col("workspace_id").alias("_pw"), F.col("period").alias("_pp"), F.col("return_rate_pct").alias("_prev_rate"))
+    j = g.join(prev, (F.col("workspace_id") == F.col("_pw")) & (F.col("_pp") == prev_period(F.col("period"))), "left")
     return j.select("workspace_id", "period", "returns", "returned_units", "return_amount", "sold_units",
                     "return_rate_pct", "top_reason", "products_with_returns",
                     rnd(F.col("return_rate_pct") - F.col("_prev_rate"), 2).alias("rate_change_pts"))

@@ -34,7 +34,7 @@ def ingest_yandex_finance(spark: SparkSession, root: str) -> DataFrame:
     """Yandex Market service charges and realisation lines → canonical entries (Yandex connections only)."""
     m = Model(spark, root)
     yandex = m.connections.where(F.col("platform") == "YANDEX").select("connection_id")
-    return m.yandex_entries.join(F.broadcast(yandex), "connection_id", "left_semi").select(*WB_ENTRY_COLUMNS)
+    return m.yandex_entries[0].join(F.broadcast(yandex), "connection_id", "left_semi").select(*WB_ENTRY_COLUMNS)
 
 
 def finance_unmapped_labels(spark: SparkSession, root: str) -> DataFrame:

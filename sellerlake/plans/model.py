@@ -68,14 +68,13 @@ class Model:
         return finance.normalize_ozon_finance(self.raw("ozon_operations"))
 
     @cached_property
-    def yandex_entries(self) -> DataFrame:
-        return finance.normalize_yandex_finance(self.raw("yandex_services"), self.raw("yandex_realization"))
+    def yandex_entries(self) -> tuple[DataFrame, DataFrame]:
+        return finance.normalize_yandex_finance(self.raw("yandex_finance"))
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The canonical ledger: WB and Ozon entries (Yandex when landed)."""
-        return cut_lineage(
-            self.wb_entries[0].unionByName(self.ozon_entries[0]).unionByName(self.yandex_entries))
+        """The ledger behind the marts: WB and Ozon entries."""
+        return cut_lineage(self.wb_entries[0].unionByName(self.ozon_entries[0]))
 
     # -- facts ------------------------------------------------------------
     @cached_property

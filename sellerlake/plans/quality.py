@@ -61,21 +61,10 @@ def stock_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return quality.stock_mismatches(m.catalog, m.stock_snapshots)
 
 
-def promo_mismatches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Promotion products whose latest automatically executed decision contradicts reported participation.
-
-    Decisions that need no approval and propose an action are taken as
-    executed; PARTICIPATE contradicts a product still ELIGIBLE and DEACTIVATE
-    one still PARTICIPATING.
-    """
-    m = Model(spark, root, as_of)
-    d = m.promo_decisions.where(F.col("action_proposed") & ~F.col("needs_approval"))
-    expected = F.when(F.col("decision") == "PARTICIPATE", "PARTICIPATING").when(
-        F.col("decision") == "DEACTIVATE", "ELIGIBLE")
-    return (d.withColumn("expected_participation", expected)
-            .where(F.col("expected_participation").isNotNull()
-                   & (F.col("expected_participation") != F.col("participation")))
-            .select("campaign_id", "offer_id", "decision", "participation", "expected_participation"))
+def promo_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion products whose latest successful action contradicts the participation reported now."""
+    m = Model(spark, root)
+    return quality.promo_mismatches(m.raw("promo_actions"), m.raw("promo_offers"))
 
 
 def residual_outliers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from sellerlake.sources.schemas import LANDINGS
 
@@ -11,9 +10,8 @@ from sellerlake.sources.schemas import LANDINGS
 class Landing:
     """A folder holding one Parquet table per landing (``<root>/<name>.parquet``).
 
-    Every read applies the landing's explicit schema.  A landing that has not
-    arrived yet reads as an empty table of the same schema, so downstream jobs
-    still plan and produce their (empty) output.
+    Every read applies the landing's explicit schema.  A missing landing is an
+    error: a mistyped or half-copied folder must not pass for an empty one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -24,10 +22,4 @@ class Landing:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        schema = LANDINGS[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self.spark.read.schema(LANDINGS[name]).parquet(self.path(name))

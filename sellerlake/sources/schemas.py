@@ -128,16 +128,16 @@ PROMO_OFFERS = _s(
     ("required_price", M), ("current_price", M), ("synced_at", T),
 )
 
-# Yandex Market finance landings (service charges and realisation report lines).
-YANDEX_SERVICES = _s(
-    ("service_id", S), ("connection_id", L), ("order_id", S), ("shop_sku", S), ("marketplace_sku", L),
-    ("service_name", S), ("amount", M), ("service_time", S), ("order_time", S), ("act_date", S),
-    ("loaded_at", T),
+# Yandex Market finance: service charges and realisation report lines in one landing, told apart by ``report``.
+YANDEX_FINANCE = _s(
+    ("line_id", L), ("connection_id", L), ("report", S), ("order_id", L), ("shop_sku", S), ("order_created", S),
+    ("loaded_at", T), ("service_name", S), ("total_amount", M), ("service_time", S), ("act_date", S),
+    ("unit_price", M), ("delivered_count", INT), ("delivery_date", S),
 )
 
-YANDEX_REALIZATION = _s(
-    ("order_id", S), ("connection_id", L), ("shop_sku", S), ("marketplace_sku", L), ("unit_price", M),
-    ("delivered_units", INT), ("delivery_time", S), ("order_time", S), ("loaded_at", T),
+PROMO_ACTIONS = _s(
+    ("action_id", L), ("campaign_id", L), ("marketplace_sku", S), ("connection_id", L), ("decision", S), ("status", S),
+    ("created_at", T), ("updated_at", T),
 )
 
 LANDINGS = {
@@ -153,6 +153,6 @@ LANDINGS = {
     "policies": POLICIES,
     "price_actions": PRICE_ACTIONS,
     "promo_offers": PROMO_OFFERS,
-    "yandex_services": YANDEX_SERVICES,
-    "yandex_realization": YANDEX_REALIZATION,
+    "promo_actions": PROMO_ACTIONS,
+    "yandex_finance": YANDEX_FINANCE,
 }

@@ -66,7 +66,8 @@ def upsert_changed(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     changes = (joined.where(~exists | ~same)
                .select(*keys, *[F.col(f"b.{c}").alias(c) for c in cols if c not in keys],
                        F.when(exists, "UPDATE").otherwise("INSERT").alias("_change")))
-    merged = t.join(b.select(*keys), on=keys, how="left_anti").unionByName(b)
+    fresh = changes.select(*cols)
+    merged = t.join(fresh.select(*keys), on=keys, how="left_anti").unionByName(fresh)
     return merged, changes
 
 
@@ -115,11 +116,12 @@ def read_current(spark: SparkSession, base: str) -> DataFrame | None:
 
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[Column] = (),
-               cap: int | None = 100_000) -> DataFrame:
+               cap: int | None = None) -> DataFrame:
     """Write one semicolon-separated UTF-8 file with a header; returns the rows written.
 
     Fields holding the separator, quotes or line breaks are quoted, with
-    quotes doubled.  The cap bounds the single output file.
+    quotes doubled; blanks at a field's edges are kept.  All rows are written
+    unless ``cap`` names a limit.
     """
     out = df.select(*columns)
     if order:
@@ -129,6 +131,7 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence
     (out.coalesce(1).write.mode("overwrite")
      .option("sep", ";").option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return out
 
