@@ -24,8 +24,9 @@ from sellerlake.llm.components import components
 from sellerlake.llm.shared import discard, stored
 
 CHUNKS, PER_CHUNK = 12, 5
-#: Rounds with a pivot before the remaining pairs are compared one by one.
-MOST_TURNS = 8
+#: Rounds with a pivot before the remaining pairs are compared one by one; a round that leaves more
+#: than this share of the pairs is the last.
+MOST_TURNS, WORTHWHILE = 8, 0.7
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * PER_CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(1, 1 << 63, CHUNKS * PER_CHUNK, dtype=np.uint64)
@@ -139,14 +140,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = stored(sets.dropDuplicates(["id"]), "sets")
     linked = F.expr(f"100 * both >= {percent} * either")
     links = copies.limit(0)
-    placed, rows = met.withColumn("component", F.col("id")), met.count()
+    placed, enough = met.withColumn("component", F.col("id")), met.count()
+    before = pairs_left(placed)
     for turn in range(MOST_TURNS):
         pivots = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component")).alias("pivot"))
         pairs = placed.join(pivots, "key").where("component != pivot.component").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
         links = links.unionByName(stored(compared(pairs.distinct(), sets).where(linked).select("a", "b"), "matched"))
         placed = stored(with_component(met, links), "placed")
-        if pairs_left(placed) <= rows:
+        left = pairs_left(placed)
+        if left <= enough or left > WORTHWHILE * before:
             break
+        before = left
     others = placed.toDF("key", "b", "component_b")
     rest = placed.withColumnRenamed("id", "a").join(others, "key").where("component < component_b").select("a", "b").distinct()
     links = links.unionByName(compared(rest, sets).where(linked).select("a", "b")).unionByName(copies)
