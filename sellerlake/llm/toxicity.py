@@ -1,110 +1,144 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
 Both models discount what they have seen and give the rest to the next lower order: from word pairs
-to words (by how many different words they follow), and from there to counts that both share.  Rare
-words thus weigh alike in both.  Entries in which the models hardly differ are pruned, so everyday
-words say nothing.  A text's score is its log-likelihood ratio per word, calibrated on documents
-that the models haven't counted.
+to words (by how many different words they follow), and from there to counts that both share.  Every
+word and pair of the labelled texts stays in the model, which is a table and grows with them.
+
+Toxic texts are mostly ordinary words too.  A text's score is therefore its log-likelihood ratio per
+word as a mixture, in which any word may come from the toxic model, against the ordinary model
+alone.  It is calibrated on documents that the models haven't counted.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerlake.llm.near_dedup import mixed
+from sellerlake.llm.passages import A, lists, table
 from sellerlake.llm.shared import stored
 
-WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
-#: An entry stays if the models differ by at least this factor, and if the likelihood-ratio statistic
-#: of its counts shows that this isn't chance (15 is far beyond any usual level).
-FACTOR, EVIDENCE = math.e, 15.0
-#: Entries per order that a model holds at most, those with the most evidence first.
-ENTRIES = 100_000
+#: The share of words in a toxic text that come from the toxic model.
+SHARE = 1e-3
+#: A pair counts half as itself and half as its word at this likelihood-ratio statistic of its counts.
+EVIDENCE = 50.0
+#: Ratios below this are alike.
+LEAST = 1e-6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios of words and pairs, and the calibration of their mean."""
+    """``weight`` by ``name`` of a word or pair, that of an unknown word, and the calibration of their mean.
+
+    Weights of words are relative to an unknown word, and weights of pairs to their second word.
+    """
 
-    words: dict[str, float]
-    pairs: dict[str, dict[str, float]]
+    weights: DataFrame
+    unknown: float = 0.0
     slope: float = 1.0
     intercept: float = 0.0
 
-    def ratio(self, text: str | None) -> float:
-        """The log-likelihood ratio per word; 0 without words."""
-        row = WORD.findall((text or "").lower())
-        total = sum(map(self.words.get, row, np.zeros(len(row)).tolist()))
-        if self.pairs:
-            for i, w in enumerate(row):
-                if w in self.pairs and i and row[i - 1] in self.pairs[w]:
-                    total += self.pairs[w][row[i - 1]] - self.words.get(w, 0.0)
-        return total / max(len(row), 1)
-
 
 def spread(ratio):
     """Ratios on a scale on which one strong word in a long text still counts."""
-    return np.log(1e-3 + np.maximum(ratio, 0))
+    return np.log(LEAST + np.maximum(ratio, 0))
 
 
 def evidence(k0: Column, k1: Column, n0: int, n1: int) -> Column:
     """Twice the log-likelihood ratio of unequal to equal rates of an entry in both kinds of text."""
     part = lambda k, n: k * F.log(F.greatest(k, F.lit(1e-9)) * (n0 + n1) / ((k0 + k1) * n))
-    return 2 * (part(k0, n0) + part(k1, n1))
+    return F.greatest(2 * (part(k0, n0) + part(k1, n1)), F.lit(0.0))
+
+
+def weight(ratio: Column) -> Column:
+    """What a word with this log-likelihood ratio adds to that of the mixture."""
+    return F.log1p(SHARE * F.expm1(ratio))
+
+
+def word_names(text: str) -> Column:
+    """The 64-bit names of a text's words, in order."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")), lambda w: F.xxhash64(w))
 
 
-def log_ratios(rows: DataFrame) -> tuple[dict[str, float], dict[str, dict[str, float]]]:
-    """The pruned entries of both orders, from ``rows`` of ``text`` and ``toxic`` (0 or 1)."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
-    pairs = rows.select("toxic", words.alias("w")).select("toxic", F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "w").alias("before"), F.col("w").alias("word"))).alias("p"))
-    pairs = pairs.where("p.word is not null").groupBy(F.col("p.before").alias("before"), F.col("p.word").alias("word"))
-    pairs = stored(pairs.agg(*(F.sum((F.col("toxic") == c).cast("long")).alias(f"n{c}") for c in (0, 1))), "pairs")
+def sequences(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, ...]]:
+    """``key``, text, number of words, previous word, word and pair of each word, for about ``limit`` words at once."""
+    for whole in batches:
+        sizes = pc.fill_null(pc.list_value_length(whole.column("words")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(sizes) - sizes) // limit
+        edges = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+        for start, end in zip(edges, edges[1:]):
+            batch = whole.slice(start, end - start)
+            words, sizes = lists(batch.column("words"))
+            words, doc = words.astype(np.int64).view(np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+            before = np.concatenate([words[:0], np.zeros(1, np.uint64), words[:-1]])[:len(words)]
+            before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+            yield batch.column("key").to_numpy(zero_copy_only=False)[doc], doc, sizes[doc], before, words, mixed(before * A + words)
+
+
+def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word pair stands in texts of either ``key``, 0 or 1."""
+    for key, _, _, before, words, pairs in sequences(batches):
+        for c in (0, 1):
+            own = np.flatnonzero(key == c)
+            names, first, counts = np.unique(pairs[own], return_index=True, return_counts=True)
+            n = [counts.astype(np.int64) * (c == k) for k in (0, 1)]
+            yield table({"name": names, "before": before[own[first]], "word": words[own[first]], "n0": n[0], "n1": n[1]})
+
+
+def names_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words and word pairs, with their ``share`` of the text's words."""
+    for key, doc, size, _, words, pairs in sequences(batches):
+        for names in (words, pairs):
+            order = np.lexsort((names, doc))
+            fresh = np.flatnonzero(np.append(True, (np.diff(names[order]) != 0) | (np.diff(doc[order]) != 0))[:len(order)])
+            at = order[fresh]
+            yield table({"key": key[at], "name": names[at], "share": (np.diff(fresh, append=len(order)) / size[at]).astype(np.float32)})
+
+
+def log_ratios(rows: DataFrame) -> tuple[DataFrame, float]:
+    """Weights of all words and pairs in ``rows`` of ``text`` and ``toxic`` (0 or 1), and that of an unknown word."""
+    pairs = rows.select(F.col("toxic").cast("long").alias("key"), word_names("text").alias("words"))
+    pairs = pairs.mapInArrow(pairs_of, "name long, before long, word long, n0 long, n1 long").groupBy("name", "before", "word")
+    pairs = stored(pairs.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pairs")
 
     both = lambda make: [make(c).alias(f"k{c}") for c in (0, 1)]
     words = stored(pairs.groupBy("word").agg(*both(lambda c: F.sum((F.col(f"n{c}") > 0).cast("long")))), "words")
     total = words.agg(*both(lambda c: F.sum(f"k{c}")), *(F.sum((F.col(f"k{c}") > 0).cast("long")).alias(f"v{c}") for c in (0, 1)), F.count("*").alias("v")).first()
     if not total.k0 or not total.k1:
-        return {}, {}
+        return words.select(F.col("word").alias("name"), F.lit(0.0).alias("weight")).limit(0), 0.0
     shared = (F.col("k0") + F.col("k1") + 0.5) / (total.k0 + total.k1 + 0.5 * total.v)
     own = [F.greatest(F.col(f"k{c}") - DISCOUNT, F.lit(0.0)) / total[f"k{c}"] + DISCOUNT * total[f"v{c}"] / total[f"k{c}"] * shared for c in (0, 1)]
-    words = words.select("word", evidence(F.col("k0"), F.col("k1"), total.k0, total.k1).alias("sure"), own[0].alias("p0"), own[1].alias("p1"))
+    words = words.select("word", own[0].alias("p0"), own[1].alias("p1"))
     ratio = F.log(F.col("p1") / F.col("p0"))
-    differ = lambda x: (F.col("sure") >= EVIDENCE) & (F.abs(x) >= math.log(FACTOR))
-    top = words.withColumn("r", ratio).where(differ(F.col("r"))).orderBy(F.desc("sure"), "word").limit(ENTRIES)
-    single = {r.word: r.r for r in top.select("word", "r").collect()}
+    unknown = float(np.log1p(SHARE * (total.v1 * total.k0 / (total.k1 * total.v0) - 1)))
 
     before = pairs.groupBy("before").agg(*(F.sum(f"n{c}").alias(f"t{c}") for c in (0, 1)), *(F.sum((F.col(f"n{c}") > 0).cast("long")).alias(f"d{c}") for c in (0, 1)))
     sizes = pairs.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).first()
-    known = pairs.withColumn("sure", evidence(F.col("n0"), F.col("n1"), sizes.n0, sizes.n1)).where(F.col("sure") >= EVIDENCE)
-    known = known.join(before, "before").join(words.drop("sure"), "word")
     each = [F.when(F.col(f"t{c}") > 0, (F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"d{c}") * F.col(f"p{c}")) / F.greatest(F.col(f"t{c}"), F.lit(1)))
             .otherwise(F.col(f"p{c}")) for c in (0, 1)]
-    known = known.withColumn("r", F.log(each[1] / each[0])).where(differ(F.col("r") - ratio) & differ(F.col("r")))
-    double: dict[str, dict[str, float]] = {}
-    for r in known.orderBy(F.desc("sure"), "word", "before").limit(ENTRIES).select("before", "word", "r").collect():
-        double.setdefault(r.word, {})[r.before] = r.r
-    return single, double
+    sure = evidence(F.col("n0"), F.col("n1"), sizes.n0, sizes.n1)
+    double = ratio + (F.log(each[1] / each[0]) - ratio) * sure / (sure + EVIDENCE)
+    double = pairs.join(before, "before").join(words, "word").select("name", (weight(double) - weight(ratio)).alias("weight"))
+    single = words.select(F.col("word").alias("name"), (weight(ratio) - unknown).alias("weight"))
+    return stored(single.unionByName(double), "weights"), unknown
 
 
 def ratios(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
-    """The ``keep`` columns and ``ratio`` of each whole text."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
-    chosen = docs.select(*keep, F.col(text).alias("__text"))
-
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            part["ratio"] = [held.value.ratio(t) for t in part.pop("__text")]
-            yield part
-
-    return chosen.mapInPandas(run, chosen.drop("__text").withColumn("ratio", F.lit(0.0)).schema)
+    """The ``keep`` columns and ``ratio`` of each whole text; 0 without words."""
+    key = F.xxhash64(*keep, text)
+    names = docs.select(key.alias("key"), word_names(text).alias("words")).mapInArrow(names_of, "key long, name long, share float")
+    # Shares of a text's words add up to 1, and so do those of its pairs; equal rows add up together.
+    mean = 2 * F.sum(F.col("share") * F.coalesce("weight", F.lit(0.0))) / F.sum("share") + model.unknown
+    found = names.join(model.weights, "name", "left").groupBy(F.col("key").alias("__key")).agg(mean.alias("ratio"))
+    own = docs.select(*keep, key.alias("__key"))
+    return own.join(found, "__key", "left").select(*keep, F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
 
 
 def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -124,16 +158,16 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where("toxic in (0, 1) and id is not null").dropDuplicates(["id"])
     fold = F.pmod(F.xxhash64("id"), F.lit(8)) == 0
     plain = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    words, pairs = log_ratios(plain.join(known.where(~fold), "id"))
-    model = ToxicityModel(words, pairs)
+    model = ToxicityModel(*log_ratios(plain.join(known.where(~fold), "id")))
     aside = known.where(fold).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(sample)
     rows = ratios(plain.join(F.broadcast(aside), "id"), model, ["toxic"], "text").toPandas()
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(words, pairs, 1.0, 0.0)
-    return ToxicityModel(words, pairs, *calibrate(spread(rows["ratio"].to_numpy()), rows["toxic"].to_numpy(float)))
+        return model
+    slope, intercept = calibrate(spread(rows["ratio"].to_numpy()), rows["toxic"].to_numpy(float))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns and ``score`` from 0 to 1; null and empty texts count as having no toxic word."""
-    scaled = model.slope * F.log(1e-3 + F.greatest(F.col("ratio"), F.lit(0.0))) + model.intercept
+    scaled = model.slope * F.log(LEAST + F.greatest(F.col("ratio"), F.lit(0.0))) + model.intercept
     return ratios(docs, model, keep, text).select(*keep, (1 / (1 + F.exp(-scaled))).alias("score"))

@@ -124,6 +124,17 @@ def test_classifiers_on_held_out_rows(spark):
     assert bad.where("score is null").isEmpty() and bad.where("text is not null and (score >= 0.5) != (toxic = 1)").count() <= 3
 
 
+def test_rare_toxic_words_and_pairs_count(spark):
+    rows = [(i, " ".join(RANDOM.choice(WORDS) for _ in range(60)), int(i % 4 == 0)) for i in range(400)]
+    rare = {i: " rareinsult" if i < 12 else " rudely meant" for i in [j for j, _, toxic in rows if toxic][:20]}  # made-up insults
+    rows = [(i, text + rare.get(i, " nastyword" if toxic else " rudely said" if i % 2 else " kindly meant"), toxic) for i, text, toxic in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    texts = [BASE, BASE + " rareinsult", BASE + " rudely kindly meant", BASE + " kindly rudely meant"]
+    found = dict(map(tuple, toxicity.score(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"), model, ["doc_id"]).collect()))
+    assert found[1] > found[0] and found[3] > found[2]
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav>{0}<h1>Title &amp; more</h1><p>First   <b>words</b> of the text here.</p>"
             "<div class='ad box'>Buy this</div><form>Name</form><p>Last words of the text.</p>{1}<footer>Imprint</footer></body></html>")
