@@ -151,15 +151,14 @@ def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 20_000) -> ToxicityModel:
-    """Count all labelled documents but every eighth; calibrate on at most ``sample`` of the others.
+    """Calibrate on an eighth of the labelled documents, at most ``sample``, and count all others.
 
     Without labels of both kinds the model has no entries and scores everything alike.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where("toxic in (0, 1) and id is not null").dropDuplicates(["id"])
-    fold = F.pmod(F.xxhash64("id"), F.lit(8)) == 0
+    aside = known.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(sample, known.count() // 8))
     plain = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    model = ToxicityModel(*log_ratios(plain.join(known.where(~fold), "id")))
-    aside = known.where(fold).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(sample)
+    model = ToxicityModel(*log_ratios(plain.join(known.join(F.broadcast(aside), "id", "left_anti"), "id")))
     rows = ratios(plain.join(F.broadcast(aside), "id"), model, ["toxic"], "text").toPandas()
     if rows["toxic"].nunique() < 2:
         return model

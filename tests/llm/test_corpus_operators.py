@@ -135,6 +135,13 @@ def test_rare_toxic_words_and_pairs_count(spark):
     assert found[1] > found[0] and found[3] > found[2]
 
 
+def test_all_labelled_texts_but_the_calibration_sample_are_counted(spark):
+    rows = [(i, "".join("abcdefghij"[int(d)] for d in str(i)), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), sample=10)
+    assert model.weights.count() == 2 * 390  # each text's only word, and the same at its start
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav>{0}<h1>Title &amp; more</h1><p>First   <b>words</b> of the text here.</p>"
             "<div class='ad box'>Buy this</div><form>Name</form><p>Last words of the text.</p>{1}<footer>Imprint</footer></body></html>")
