@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,10 +25,13 @@ PIECES = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>|(?P<text>[^<]++|<)", re.I | re.S)
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-#: Elements that are never article text, and words in class, id or role that say the same.
-NO_TEXT = frozenset("aside button footer form menu nav select".split())
-MARKS = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|dialog|disqus|menu|modal|"
-                   r"navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar)\b", re.I)
+#: Elements that are never article text, and whole names in class, id or role that say the same.
+LINKS = frozenset("button footer menu nav select".split())
+NO_TEXT = LINKS | {"aside", "form"}
+MARKS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"(?:[^\"]*\s)?|'(?:[^']*\s)?)?"
+                   r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|dialog|disqus|menu|modal|"
+                   r"navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar)"
+                   r"(?:-(?:area|block|box|container|list|section|widget|wrapper))?(?=[\s\"'/]|\Z)", re.I)
 ARTICLE = frozenset(("article", "main"))
 #: Kinds of tags that are told apart; rarer ones count as unknown.
 MOST_KINDS = 2000
@@ -52,16 +56,35 @@ def pieces(page: str) -> list[tuple[str, str, str]]:
 
 
 def no_text(row: list[tuple[str, str, str]]) -> list[bool]:
-    """Which pieces stand in elements that are no article text.  One that never ends is ignored."""
-    gone, open_ = [False] * len(row), {}
+    """Which pieces stand in elements that are no article text.
+
+    An element that never ends is ignored.  So is one round the article or, where no article stands
+    beside it, one with most of the page's words: it is part of the layout, whatever its name says.
+    """
+    gone, open_, bad, articles = [False] * len(row), {}, [], []
+    words = [0, *accumulate(len(text.split()) for _, _, text in row)]
+    size = lambda element: words[element[1]] - words[element[0]]
     for i, (kind, tag, _) in enumerate(row):
         if tag[:1] == "/":
-            starts = open_.get(tag[1:])
-            if starts and (start := starts.pop()) is not None:
-                gone[start:i + 1] = [True] * (i + 1 - start)
+            if open_.get(tag[1:]):
+                start, marked = open_[tag[1:]].pop()
+                if tag[1:] in ARTICLE:
+                    articles.append((start, i + 1, tag == "/article"))
+                elif marked:
+                    bad.append((start, i + 1, tag[1:]))
         elif tag:
-            bad = kind[-1] == "*" or tag in NO_TEXT or tag == "header" and not any(open_.get(t) for t in ARTICLE)
-            open_.setdefault(tag, []).append(i if bad and tag not in ("html", "body", *ARTICLE) else None)
+            marked = kind[-1] == "*" or tag in NO_TEXT or tag == "header" and not any(open_.get(t) for t in ARTICLE)
+            open_.setdefault(tag, []).append((i, marked and tag not in ("html", "body")))
+    article = max(articles, key=lambda a: (a[2], size(a)), default=(0, 0))
+    if 10 * size(article) < words[-1]:  # a teaser
+        article = (0, 0)
+    for element in bad:
+        start, end, tag = element
+        if article[1] and start < article[0] and article[1] < end:
+            continue
+        beside = article[1] and (end <= article[0] or article[1] <= start)
+        if beside or tag in LINKS or 2 * size(element) <= words[-1]:
+            gone[start:end] = [True] * (end - start)
     return gone
 
 

@@ -151,6 +151,15 @@ def test_main_text(spark):
     assert found[3] == ""
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "site no-sidebar", "post comments-open", "page sidebar"])
+def test_layout_round_an_article_stays(name):
+    text = "<p>" + " ".join(WORDS[:50]) + "</p>"
+    for inner in (f"<article>{text}</article>", text):
+        page = f"<body><nav>Menu</nav><div class='{name}'>{inner}<div class='comments-area'>Reader words</div></div></body>"
+        assert main_text.main_text(page, {}) == " ".join(WORDS[:50])
+    assert main_text.main_text(f"<main><article>{text}</article><div id=comments>{text * 3}</div></main>", {}) == " ".join(WORDS[:50])
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(2, "u", "same"), (1, "v\r\nw", "same"), (3, None, None), (4, "x", "é" * 999)], "page_id long, url string, html string")
     found = {r.page_id: r for r in web_archive.archived(pages).collect()}
