@@ -2,7 +2,8 @@
 
 A text's 64-bit hash is its key, and a bucket holds the keys that share some leading bits.  The
 directory starts with one bucket; while any bucket is overfull, the directory doubles and those
-buckets split on their next bit.  Each bucket is a range of keys that one task owns.  Texts whose
+buckets split on their next bit.  Each bucket is a range of keys, and one task owns its part of the
+index.  Copies are counted before that, by text, so that no task gets all copies of one.  Texts whose
 keys collide stay apart as a chain of entries, since entries are told apart by their bytes.
 """
 
@@ -15,7 +16,8 @@ from sellerlake.llm.shared import stored
 
 #: The directory doubles this often at most, which bounds it to 65,536 slots for any corpus.
 MAX_DEPTH = 16
-BUCKET_ROWS = 1_000_000
+#: Buckets per shuffle partition that evenly spread keys fill at least, so that all tasks own some.
+BUCKETS_EACH = 8
 
 
 def key_of(text: Column) -> Column:
@@ -26,7 +28,7 @@ def slot_of(key: Column) -> Column:
     return F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int")
 
 
-def directory(rows_by_slot: dict[int, int], capacity: int = BUCKET_ROWS) -> list[tuple[int, int]]:
+def directory(rows_by_slot: dict[int, int], capacity: int) -> list[tuple[int, int]]:
     """``(slot, bucket)`` for every slot; a bucket is named by its first slot.
 
     ``rows_by_slot`` counts rows by the key's first :data:`MAX_DEPTH` bits.  A bucket over
@@ -46,7 +48,7 @@ def directory(rows_by_slot: dict[int, int], capacity: int = BUCKET_ROWS) -> list
     return out
 
 
-def entries(docs: DataFrame, doc_id: str, text: str, carry: list[str], capacity: int = BUCKET_ROWS) -> DataFrame:
+def entries(docs: DataFrame, doc_id: str, text: str, carry: list[str]) -> DataFrame:
     """One row per distinct text: ``bucket``, ``key``, ``text``, ``keep_id``, ``group_size`` and ``carried``.
 
     ``carried`` has the ``carry`` columns of the row that stays.  Copies are counted where they are
@@ -56,7 +58,8 @@ def entries(docs: DataFrame, doc_id: str, text: str, carry: list[str], capacity:
     rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     keyed = rows.withColumn("key", key_of(F.col("text")))
     sizes = {r.slot: r["count"] for r in keyed.groupBy(slot_of(F.col("key")).alias("slot")).count().collect()}
-    slots = spark.createDataFrame(directory(sizes, capacity), "slot int, bucket int")  # 65,536 rows
+    capacity = sum(sizes.values()) // (BUCKETS_EACH * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slots = spark.createDataFrame(directory(sizes, max(capacity, 1)), "slot int, bucket int")  # 65,536 rows
     placed = keyed.withColumn("slot", slot_of(F.col("key"))).join(F.broadcast(slots), "slot")
     held = [F.max("id").alias("keep_id"), F.count("*").alias("group_size")]
     if carry:

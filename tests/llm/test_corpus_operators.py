@@ -80,6 +80,12 @@ def test_directory_splits_only_overfull_buckets():
     assert len(slots) == 65_536 and slots[0] == 0 and slots[1] == 1 and slots[60_000] == slots[40_000]
 
 
+def test_small_tables_fill_many_buckets(spark):
+    table = spark.range(1000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    buckets = exact_dedup.entries(table, "doc_id", "text", []).select("bucket").distinct().count()
+    assert buckets >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_near_duplicates_match_brute_force(docs):
     found = {r.doc_id: r for r in near_dedup.near_duplicates(docs, width=2).collect()}
     sets = {i: set(near_dedup.shingles(t, 2).tolist()) for i, t in enumerate(TEXTS)}
