@@ -30,11 +30,14 @@ def ingest_ozon_finance(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).ozon_entries[0].select(*OZON_ENTRY_COLUMNS)
 
 
-def ingest_yandex_finance(spark: SparkSession, root: str) -> DataFrame:
-    """Yandex Market service charges and realisation lines → canonical entries (Yandex connections only)."""
+def ingest_yandex_finance(spark: SparkSession, root: str, taxonomy: DataFrame | None = None) -> DataFrame:
+    """Yandex Market service charges and realisation lines → canonical entries (Yandex connections only).
+
+    Without a ``taxonomy`` of service labels all service charges are other marketplace charges.
+    """
     m = Model(spark, root)
     yandex = m.connections.where(F.col("platform") == "YANDEX").select("connection_id")
-    return m.yandex_entries[0].join(F.broadcast(yandex), "connection_id", "left_semi").select(*WB_ENTRY_COLUMNS)
+    return m.yandex_entries(taxonomy)[0].join(F.broadcast(yandex), "connection_id", "left_semi").select(*WB_ENTRY_COLUMNS)
 
 
 def finance_unmapped_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -67,9 +67,8 @@ class Model:
     def ozon_entries(self) -> tuple[DataFrame, DataFrame]:
         return finance.normalize_ozon_finance(self.raw("ozon_operations"))
 
-    @cached_property
-    def yandex_entries(self) -> tuple[DataFrame, DataFrame]:
-        return finance.normalize_yandex_finance(self.raw("yandex_finance"))
+    def yandex_entries(self, taxonomy: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        return finance.normalize_yandex_finance(self.raw("yandex_finance"), taxonomy)
 
     @cached_property
     def entries(self) -> DataFrame:
