@@ -1,7 +1,8 @@
-"""Removal of passages that repeat across documents, by distributed prefix doubling.
+"""Removal of passages that repeat across documents, by names of growing length.
 
-Spark names byte strings by sorting them together, in rounds of growing length, and a position
-leaves as soon as its string is unique:
+Byte strings are named by 64-bit hashes, which double in length as in prefix doubling, instead of by
+their rank among all sorted strings.  Only sampled positions are compared across documents, since
+sorting all of them would shuffle many times the text.  A position leaves once its string is unique:
 
 1. *Seeds* of 25 bytes.  Each document offers only the seeds whose hash is lowest in some 50-byte
    window, so every shared 50-byte string still shares a seed at the same place in it.
