@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import encoding, exact_dedup, host_rules, main_text, near_dedup, packing, passages, quality_model, toxicity, web_archive
-from sellerlake.llm.shared import vocabulary_text
+from sellerlake.llm import alignment, contamination, encoding, exact_dedup, host_rules, main_text, near_dedup, packing, passages, quality_model, resampling, toxicity, web_archive
+from sellerlake.llm.shared import stored, vocabulary_text
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -93,3 +93,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back: type, size and digest of each record."""
     found = web_archive.archived(read(spark, folder, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that also stand in benchmark items, in windows of ten, and which items these are."""
+    found = contamination.find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"), ["doc_id"]).select("doc_id", "__found.*")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in two vocabularies: groups between shared cuts, and how usual its links are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    found = alignment.align(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), model, ["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = stored(found.select("doc_id", "n_left", "n_right", F.size("links").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links"), "aligned")
+    return alignment.rate_links(found).select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn for their likeness to the benchmark items; the others have no rank."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
