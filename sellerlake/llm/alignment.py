@@ -9,8 +9,8 @@ An interval without a cut inside is a group.  All intervals of a batch advance t
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,45 +22,49 @@ from sentencepiece import SentencePieceProcessor
 
 from sellerlake.llm.bpe import SPACE, BytePairs, slices
 
-#: Where a text may be cut before a word without changing its tokens, and the runs of spaces that need care.
-WORD_START, SPACE_RUNS = re.compile(rf"(?<=[^{SPACE}])(?= [^{SPACE}])"), rf"[{SPACE}] | ([{SPACE}]|$)"
 #: Text per call, which bounds the memory that the tokens take.
-CALL_BYTES = 4 << 20
+CALL_BYTES = 1 << 20
+#: Words whose ids a task remembers from earlier calls.
+REMEMBERED = 200_000
 
 
-class PlainBytePairs(BytePairs):
-    """A byte-level vocabulary that takes special tokens in a text for ordinary text."""
+class TwoVocabularies(BytePairs):
+    """Encodes words with a byte-level vocabulary and a sentencepiece model in one go.
 
-    def __init__(self, spec: str):
-        super().__init__(json.dumps(json.loads(spec) | {"added_tokens": []}))
-        self.uncut = SPACE_RUNS  # every text starts with one space of its own
-
-    def token_bytes(self) -> list[bytes]:
-        text, ends = self.spellings
-        return [text[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-
-
-class Pieces(PlainBytePairs):
-    """A sentencepiece model whose pieces have spaces only at their start, so that words can be encoded one by one."""
+    A word's ids on the left come first; those on the right start at ``right``.  Special tokens in a
+    text are ordinary text.  The model's pieces may have spaces only at their start, so that words can
+    be encoded one by one.
+    """
 
-    def __init__(self, model: bytes):
+    def __init__(self, spec: str, model: bytes):
+        super().__init__(json.dumps(json.loads(spec) | {"added_tokens": []}))
         self.model = SentencePieceProcessor(model_proto=model)
         self.names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in self.names):
             raise ValueError("the model has pieces that span words")
-        self.special, self.suffix = {}, ""
-        self.cut, self.uncut = WORD_START, SPACE_RUNS
-        self.forget()
+        self.right = max(self.vocab.values()) + 1
+        self.uncut = rf"[{SPACE}] | ([{SPACE}]|$)"  # every text starts with one space of its own
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.model.encode([w[1:] for w in words], num_threads=1)  # the model adds the space again
-        ids = [own if word else [] for own, word in zip(ids, words)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.uint32, int(lengths.sum())), lengths
-
-    def token_bytes(self) -> list[bytes]:
+        """Ids of distinct words, each with a space before it, and their number per word."""
+        pieces, owner = [], []
+        for i, word in enumerate(words):
+            found = [word] if word[1:].isalpha() else self.pattern.findall(word)
+            pieces += found
+            owner += [i] * len(found)
+        left, lengths = self.merge([p.encode() for p in pieces]) if pieces else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        found = self.model.encode([w[1:] for w in words], num_threads=1)  # the model adds the space again
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        right = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())) + np.uint32(self.right)
+        owner = np.concatenate([np.repeat(np.array(owner, np.int64), lengths), np.repeat(np.arange(len(words)), sizes)])
+        return np.concatenate([left, right])[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+    def token_bytes(self) -> tuple[list[bytes], list[bytes]]:
+        """What each id stands for, on the left and on the right."""
+        text, ends = self.spellings
         byte = self.model.is_byte
-        return [bytes([int(name[3:5], 16)]) if byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(self.names)]
+        return ([text[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])],
+                [bytes([int(name[3:5], 16)]) if byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(self.names)])
 
 
 def shared_cuts(left: np.ndarray, right: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -99,8 +103,8 @@ class Aligner:
     """Encodes texts with both vocabularies and groups their tokens."""
 
     def __init__(self, spec: str, model: bytes):
-        self.coders = [PlainBytePairs(spec), Pieces(model)]
-        spelled = [coder.token_bytes() for coder in self.coders]
+        self.coder = TwoVocabularies(spec, model)
+        spelled = self.coder.token_bytes()
         self.bytes = [pa.array(words, pa.large_binary()) for words in spelled]
         self.sizes = [np.fromiter(map(len, words), np.int64, len(words)) for words in spelled]
         left, right = (np.arange(len(words)) for words in spelled)
@@ -108,20 +112,24 @@ class Aligner:
         self.written = pa.array([f"{i}{mark}" for ids, mark in marks for i in ids.tolist()], pa.large_string())
         self.places = np.cumsum([0, len(left), len(left), len(right), len(right)])
 
-    def encode(self, side: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """The texts' ids, their number per text, and the bytes that they spell."""
-        ids, counts = self.coders[side].encode(texts)
-        spelled = self.bytes[side].take(pa.array(ids.astype(np.int64)))
-        data = spelled.buffers()[2].to_pybytes() if len(ids) else b""
+    def spelled(self, side: int, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The bytes of each text's tokens."""
+        data = self.bytes[side].take(pa.array(ids)).buffers()[2].to_pybytes() if len(ids) else b""
         ends = np.append(0, np.cumsum(self.sizes[side][ids]))[np.append(0, np.cumsum(counts))].tolist()
-        return ids.astype(np.int64), counts, [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
         """Per text: tokens on the left and on the right, groups in writing, and links."""
         spaced = pc.binary_join_element_wise(" ", texts, "").cast(pa.large_string())  # null stays null
+        if len(self.coder.place) > REMEMBERED:
+            self.coder.forget()
+        ids, counts = self.coder.encode(spaced)
+        on_right = ids >= self.coder.right
+        n_b = np.diff(np.append(0, np.cumsum(on_right))[np.append(0, np.cumsum(counts))])
+        a, b, n_a = ids[~on_right].astype(np.int64), ids[on_right].astype(np.int64) - self.coder.right, counts - n_b
         wanted = [t.encode() if t is not None and len(t) > 1 else None for t in spaced.to_pylist()]
-        (a, n_a, spelled_a), (b, n_b, spelled_b) = (self.encode(side, spaced) for side in (0, 1))
-        usable = np.array([w is not None and w == x == y for w, x, y in zip(wanted, spelled_a, spelled_b)], bool)
+        both = zip(wanted, self.spelled(0, a, n_a), self.spelled(1, b, n_b))
+        usable = np.array([w is not None and w == x == y for w, x, y in both], bool)
         a, b = a[np.repeat(usable, n_a)], b[np.repeat(usable, n_b)]
         n_a, n_b = n_a * usable, n_b * usable
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
@@ -197,7 +205,7 @@ def rate_links(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = known.value
-        for batch in batches:
+        for batch in (whole.slice(first, 500) for whole in batches for first in range(0, len(whole), 500)):
             own = batch.column("links")
             ends = own.offsets.to_numpy()
             at = np.searchsorted(links, own.flatten().to_numpy())
