@@ -8,6 +8,8 @@ PRODUCT (marketplace SKU only) or the ACCOUNT.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,8 +105,9 @@ def attribution(posting_id: Column, order_id: Column, marketplace_sku: Column) -
             .otherwise("ACCOUNT"))
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def _finish(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return df.select(
+        *extra,
         *[F.col(c) for c in ENTRY_COLUMNS[:9]],
         *[money(F.col(m)).alias(m) for m in MEASURES],
         money(F.col("net_payout")).alias("net_payout"),
@@ -118,9 +121,11 @@ def wb_dates(rows: DataFrame) -> DataFrame:
             .withColumn("finance_date", F.coalesce(iso_date(F.col("sale_dt")), F.col("report_date"))))
 
 
-def normalize_wb_finance(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_wb_finance(rows: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """WB realisation report lines → (entries, quarantine).
 
+    ``extra`` may name ``warehouse_ext``, the provider's warehouse id, as a further column.
+
     One entry per distinct ``rrd_id``; replayed copies collapse.  Lines whose
     report date is not a date are quarantined with a reason.
     """
@@ -138,6 +143,7 @@ def normalize_wb_finance(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     posting = _blank_to_null(F.col("srid"))
     order = _blank_to_null(F.col("order_uid"))
     entries = good.select(
+        F.col("ppvz_office_id").cast("string").alias("warehouse_ext"),
         "connection_id",
         F.col("rrd_id").cast("string").alias("entry_key"),
         posting.alias("posting_id"),
@@ -161,7 +167,7 @@ def normalize_wb_finance(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(is_return, -m("retail_price_withdisc_rub")).otherwise(F.lit(0)).alias("refund_amount"),
         m("ppvz_for_pay").alias("net_payout"),
     )
-    return _finish(entries), quarantine
+    return _finish(entries, extra), quarantine
 
 
 def ozon_posting_ids(number: Column) -> tuple[Column, Column]:
@@ -176,8 +182,8 @@ def ozon_posting_ids(number: Column) -> tuple[Column, Column]:
     return posting, order
 
 
-def normalize_ozon_finance(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ozon finance transactions → (entries, quarantine); signs are kept."""
+def normalize_ozon_finance(ops: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Ozon finance transactions → (entries, quarantine); signs are kept, ``extra`` is as for WB."""
     dedup = ops.dropDuplicates(["operation_id"]).withColumn(
         "finance_date", F.to_date(moscow_to_utc(F.col("operation_date"))))
     quarantine = dedup.where(F.col("finance_date").isNull()).select(
@@ -218,6 +224,7 @@ def normalize_ozon_finance(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
     sku = F.when(sku != 0, sku)
     accruals = nz(F.col("accruals_for_sale"))
     entries = good.select(
+        F.col("posting.warehouse_id").cast("string").alias("warehouse_ext"),
         "connection_id",
         F.col("operation_id").cast("string").alias("entry_key"),
         posting.alias("posting_id"),
@@ -242,7 +249,7 @@ def normalize_ozon_finance(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(is_return, accruals).otherwise(F.lit(0)).alias("refund_amount"),
         amount.alias("net_payout"),
     )
-    return _finish(entries), quarantine
+    return _finish(entries, extra), quarantine
 
 
 def normalize_yandex_finance(lines: DataFrame, taxonomy: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -242,6 +242,17 @@ def blocked_by(as_of: Column, price: Column, min_margin: Column, guards: list[st
     return out
 
 
+def cautious_block(as_of: Column, price: Column, ad_cost_limit: str = "0.15", stale_hours: int = 72) -> Column:
+    """The first optional guard that blocks ``price``, or null; missing values pass.
+
+    They stop price cuts while advertising costs too much, and prices set against competitor data that
+    is old or not yet confirmed.
+    """
+    old = F.col("competitor_observed_at") < as_of - F.make_dt_interval(hours=F.lit(stale_hours))
+    return (F.when((price < F.col("current_price")) & (F.col("ad_cost_ratio") > F.lit(ad_cost_limit).cast("decimal(6,4)")), "AD_COST")
+            .when(old, "COMPETITOR_STALE").when(F.col("competitor_trust") == "CANDIDATE", "COMPETITOR_UNTRUSTED"))
+
+
 def apply_guards(df: DataFrame, as_of: Column) -> DataFrame:
     mm = F.coalesce(p("min_margin"), F.lit(DEFAULT_MIN_MARGIN).cast(D6))
     x = df.withColumn("margin_after", margin_after(F.col("final_price")))

@@ -105,3 +105,36 @@ def kpis(status: DataFrame, evals: DataFrame, decisions: DataFrame) -> DataFrame
               "deactivate"]
     return x.select("campaign_id", "campaign_status", "participating", "eligible",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+SENDABLE = ["PENDING_APPROVAL", "APPROVED"]
+
+
+def expire(status: DataFrame, promo_offers: DataFrame, actions: DataFrame, as_of: Column, hours: int = 48) -> tuple[DataFrame, DataFrame]:
+    """End campaigns that no sync has seen for ``hours``, and expire actions that can't be sent any more.
+
+    Returns the campaigns (``last_status``, ``last_synced_at``, ``status``) and the expired actions, with
+    their new status.  An action expires with its campaign, or once its product is frozen.
+    """
+    seen = promo_offers.groupBy("campaign_id").agg(F.max("synced_at").alias("last_synced_at"))
+    last = status.groupBy("campaign_id").agg(F.min(F.array_position(F.array(*map(F.lit, ["ACTIVE", "UPCOMING", "ENDED"])), F.col("campaign_status"))).alias("_s"))
+    campaigns = last.join(seen, "campaign_id").select("campaign_id", F.element_at(F.array(*map(F.lit, ["ACTIVE", "UPCOMING", "ENDED"])), F.col("_s").cast("int")).alias("last_status"), "last_synced_at")
+    stale = (F.col("last_status") != "ENDED") & (F.col("last_synced_at") < as_of - F.make_dt_interval(hours=F.lit(hours)))
+    campaigns = campaigns.withColumn("status", F.when(stale, "ENDED").otherwise(F.col("last_status")))
+    frozen = status.where(F.col("freeze_at") < as_of).select("campaign_id", "marketplace_sku", F.lit(True).alias("_frozen"))
+    ended = campaigns.where("status != last_status").select("campaign_id", F.lit(True).alias("_ended"))
+    waiting = actions.where(F.col("status").isin(SENDABLE))
+    expired = waiting.join(ended, "campaign_id", "left").join(frozen, ["campaign_id", "marketplace_sku"], "left").where("_ended or _frozen")
+    return campaigns, expired.select(*[F.lit("EXPIRED").alias(c) if c == "status" else F.col(c) for c in actions.columns])
+
+
+def journal(actions: DataFrame, promo_offers: DataFrame, status: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Every promotion action with its campaign, its product's terms and the evaluation behind it."""
+    names = promo_offers.groupBy("campaign_id").agg(F.min("campaign_name").alias("campaign_name"))
+    product = status.select("campaign_id", "marketplace_sku", "offer_id", "date_from", "date_to", "required_price")
+    judged = evaluations.select("campaign_id", "offer_id", "result", "promo_margin")
+    return (actions.select("action_id", "campaign_id", "marketplace_sku", "decision", "status", "created_at")
+            .join(names, "campaign_id", "left").join(product, ["campaign_id", "marketplace_sku"], "left")
+            .join(judged, ["campaign_id", "offer_id"], "left")
+            .select("action_id", "campaign_id", "marketplace_sku", "offer_id", "campaign_name", "date_from", "date_to", "decision",
+                    "status", "required_price", "result", "promo_margin", "created_at"))

@@ -161,8 +161,11 @@ def residual_outliers(postings: DataFrame, as_of_date: Column, days: int = 30, f
             .select("connection_id", "posting_id", "posting_date", "residual"))
 
 
-def measure_spikes(entries: DataFrame, lookback: int = 30, min_days: int = 7, factor: int = 3) -> DataFrame:
-    """Days when revenue, logistics or refunds exceed ``factor`` × the median of the previous ``lookback`` days."""
+def measure_baselines(entries: DataFrame, lookback: int = 30, min_days: int = 7) -> DataFrame:
+    """Daily revenue, logistics and refunds beside the median of the previous ``lookback`` days.
+
+    Only days with a positive baseline from at least ``min_days`` earlier days are listed.
+    """
     daily = entries.groupBy("connection_id", "finance_date").agg(
         F.sum("revenue_amount").alias("revenue"), F.abs(F.sum("logistics_cost_amount")).alias("logistics"),
         F.abs(F.sum("refund_amount")).alias("refunds"))
@@ -172,10 +175,32 @@ def measure_spikes(entries: DataFrame, lookback: int = 30, min_days: int = 7, fa
     x = (long.withColumn("_n", F.count("value").over(w))
          .withColumn("_med", F.percentile(F.col("value").cast("double"), F.lit(0.5)).over(w)))
     base = rnd(F.col("_med"), 4)
-    return (x.where((F.col("_n") >= min_days) & (base > 0) & (F.col("value") > factor * base))
+    return (x.where((F.col("_n") >= min_days) & (base > 0))
             .select("connection_id", "measure", "day", money(F.col("value")).alias("value"), base.alias("baseline")))
 
 
+def measure_spikes(entries: DataFrame, lookback: int = 30, min_days: int = 7, factor: int = 3) -> DataFrame:
+    """Days when revenue, logistics or refunds exceed ``factor`` × the median of the previous ``lookback`` days."""
+    return measure_baselines(entries, lookback, min_days).where(F.col("value") > factor * F.col("baseline"))
+
+
+def spike_alerts(entries: DataFrame, factor: int = 3, calm: str = "2.4") -> DataFrame:
+    """Spikes as alerts: open above ``factor`` × the baseline, closed once at most ``calm`` × the baseline.
+
+    Values between both limits keep the state that the measure was in.
+    """
+    series = Window.partitionBy("connection_id", "measure").orderBy("day")
+    value, baseline = F.col("value"), F.col("baseline")
+    turn = F.when(value > factor * baseline, True).when(value <= F.lit(calm).cast("decimal(4,2)") * baseline, False)
+    days = measure_baselines(entries).withColumn("open", F.coalesce(F.last(turn, ignorenulls=True).over(series), F.lit(False)))
+    changed = F.col("open") != F.coalesce(F.lag("open").over(series), F.lit(False))
+    days = days.withColumn("run", F.sum(changed.cast("int")).over(series))
+    runs = days.groupBy("connection_id", "measure", "run").agg(F.first("open").alias("open"), F.min("day").alias("opened_on"), F.max("value").alias("peak_value"))
+    by_run = Window.partitionBy("connection_id", "measure").orderBy("run")
+    closed = runs.withColumn("closed_on", F.lead("opened_on").over(by_run))  # the calm days that follow start on the day it closed
+    return closed.where("open").select("connection_id", "measure", "opened_on", "closed_on", "peak_value")
+
+
 def promo_mismatches(actions: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose latest succeeded action and latest reported participation disagree.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlake.functions.money import money, ratio, rnd
@@ -119,3 +119,21 @@ def search(catalog: DataFrame, offers: DataFrame, connections: DataFrame, worksp
     from sellerlake.plans.paging import page
     return page(x, [F.col("name").asc_nulls_last(), F.col("offer_id")], k, 0, number_col="rank").select(
         F.col("rank").cast("int"), "offer_id", "seller_sku", "name")
+
+
+def search_entities(catalog: DataFrame, offers: DataFrame, policies: DataFrame, queues: DataFrame, texts: list[str], k: int = 10) -> DataFrame:
+    """The first ``k`` listings, policies and queues of every workspace whose name contains each text.
+
+    Listings are also found by marketplace SKU, seller code and barcode.  Case doesn't matter.  Kinds
+    are ranked apart, by name and then id.
+    """
+    barcodes = latest_by(offers.select("offer_id", "captured_at", "barcodes"), ["offer_id"], ["captured_at"]).select("offer_id", "barcodes")
+    codes = F.array_compact(F.concat(F.array("marketplace_sku", "seller_sku", "name"), F.coalesce("barcodes", F.array().cast("array<string>"))))
+    found = [catalog.join(barcodes, "offer_id", "left").select("workspace_id", F.lit("OFFER").alias("kind"), F.col("offer_id").alias("entity_id"), "name", codes.alias("codes"))]
+    for kind, table, key in (("POLICY", policies, "policy_id"), ("QUEUE", queues, "queue_id")):
+        found.append(table.select("workspace_id", F.lit(kind).alias("kind"), F.col(key).alias("entity_id"), "name", F.array("name").alias("codes")))
+    every = found[0].unionByName(found[1]).unionByName(found[2])
+    wanted = F.filter(F.array(*map(F.lit, texts)), lambda t: F.exists("codes", lambda c: F.contains(F.lower(c), F.lower(t))))
+    hits = every.select("workspace_id", F.explode(wanted).alias("text"), "kind", "entity_id", "name")
+    order = Window.partitionBy("workspace_id", "text", "kind").orderBy("name", "entity_id")
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("workspace_id", "text", "kind", "rank", "entity_id", "name")

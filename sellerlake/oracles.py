@@ -55,6 +55,52 @@ FROM x
 WHERE report_date IS NOT NULL
 """
 
+# Each promotion product's latest sync with its campaign's normalised status.
+PROMO_STATUS_SQL = """
+SELECT p.*, CASE
+    WHEN c.platform = 'YANDEX' THEN CASE provider_status WHEN 'ACTIVE' THEN 'ACTIVE' WHEN 'PLANNED' THEN 'UPCOMING' ELSE 'ENDED' END
+    WHEN date_to <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'ENDED'
+    WHEN date_from > TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'UPCOMING' ELSE 'ACTIVE' END AS campaign_status
+FROM (SELECT * FROM promo_offers
+      QUALIFY row_number() OVER (PARTITION BY campaign_id, marketplace_sku ORDER BY synced_at DESC, offer_id DESC NULLS LAST) = 1) p
+LEFT JOIN connections c USING (connection_id)
+WHERE NOT coalesce(c.platform = 'OZON' AND offer_id IS NULL, false)
+"""
+
+# Promotions ended for want of a sync, with the number of their actions that can't be sent any more.
+EXPIRED_PROMOS_SQL = f"""
+WITH product AS ({PROMO_STATUS_SQL}), campaign AS (
+  SELECT campaign_id, CASE WHEN bool_or(campaign_status = 'ACTIVE') THEN 'ACTIVE' WHEN bool_or(campaign_status = 'UPCOMING') THEN 'UPCOMING'
+         ELSE 'ENDED' END AS last_status
+  FROM product GROUP BY ALL
+), dated AS (
+  SELECT *, last_status <> 'ENDED' AND last_synced_at < TIMESTAMPTZ '2024-12-30 00:00:00+00' AS stale
+  FROM campaign JOIN (SELECT campaign_id, max(synced_at) AS last_synced_at FROM promo_offers GROUP BY ALL) USING (campaign_id)
+)
+SELECT campaign_id, last_status, last_synced_at, CASE WHEN stale THEN 'ENDED' ELSE last_status END AS status,
+  (SELECT count(*) FROM promo_actions a WHERE a.campaign_id = dated.campaign_id AND a.status IN ('PENDING_APPROVAL', 'APPROVED')
+     AND (stale OR EXISTS (SELECT 1 FROM product p WHERE p.campaign_id = a.campaign_id AND p.marketplace_sku = a.marketplace_sku
+                           AND p.freeze_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'))) AS expired_actions
+FROM dated
+"""
+
+# The first ten listings, policies and queues of each workspace that contain each text.
+ENTITY_SEARCH_SQL = """
+WITH entity AS (
+  SELECT workspace_id, 'OFFER' AS kind, offer_id AS entity_id, name, list_concat([marketplace_sku, seller_sku, name], barcodes) AS codes
+  FROM (SELECT * FROM offers QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY captured_at DESC) = 1)
+  JOIN (SELECT connection_id, workspace_id FROM connections) USING (connection_id)
+  UNION ALL SELECT workspace_id, 'POLICY', policy_id, name, [name] FROM policies
+  UNION ALL SELECT workspace_id, 'QUEUE', queue_id, name, [name] FROM queues
+)
+SELECT workspace_id, text, kind, row_number() OVER (PARTITION BY workspace_id, text, kind ORDER BY name, entity_id) AS rank, entity_id, name
+FROM entity, (SELECT unnest(['low', 'price', 'ламп']) AS text)
+WHERE len(list_filter(codes, lambda c : contains(lower(c), text))) > 0
+QUALIFY rank <= 10
+"""
+
 ORACLES: dict[str, str] = {
     "ingest_wb_finance": WB_FINANCE_ENTRIES_SQL,
+    "expire_promos": EXPIRED_PROMOS_SQL,
+    "search_entities": ENTITY_SEARCH_SQL,
 }

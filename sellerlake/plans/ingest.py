@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
-from sellerlake.operators import catalog, costs, finance
+from sellerlake.operators import attribution, catalog, costs, finance, raw_pages
 from sellerlake.plans.model import Model
+from sellerlake.sources.schemas import LANDINGS
+from sellerlake.sources.store import cut_lineage, publish
+from sellerlake.streaming.tables import run_dir
 
 WB_ENTRY_COLUMNS = finance.ENTRY_COLUMNS
 OZON_ENTRY_COLUMNS = [c for c in finance.ENTRY_COLUMNS if c != "seller_sku"]
@@ -35,9 +38,44 @@ def ingest_yandex_finance(spark: SparkSession, root: str, taxonomy: DataFrame |
 
     Without a ``taxonomy`` of service labels all service charges are other marketplace charges.
     """
-    m = Model(spark, root)
+    return yandex_entries(Model(spark, root), taxonomy).select(*WB_ENTRY_COLUMNS)
+
+
+def yandex_entries(m: Model, taxonomy: DataFrame | None = None) -> DataFrame:
+    """Entries of the accounts that really are on Yandex Market."""
     yandex = m.connections.where(F.col("platform") == "YANDEX").select("connection_id")
-    return m.yandex_entries(taxonomy)[0].join(F.broadcast(yandex), "connection_id", "left_semi").select(*WB_ENTRY_COLUMNS)
+    return m.yandex_entries(taxonomy)[0].join(F.broadcast(yandex), "connection_id", "left_semi")
+
+
+def attribute_finance_entries(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every finance entry of the three marketplaces with its listing and warehouse.
+
+    Marketplace SKUs without a listing are reported in the table ``unmatched_skus`` of the ``work``
+    folder, by default a new one in the session's shared folder.
+    """
+    m = Model(spark, root)
+    wanted = ["connection_id", "entry_key", "marketplace_sku", "seller_sku", "warehouse_ext", "net_payout"]
+    wb = finance.normalize_wb_finance(m.raw("wb_report_rows"), ["warehouse_ext"])[0]
+    ozon = finance.normalize_ozon_finance(m.raw("ozon_operations"), ["warehouse_ext"])[0]
+    yandex = yandex_entries(m).withColumn("warehouse_ext", F.lit(None).cast("string"))
+    entries = wb.select(*wanted).unionByName(ozon.select(*wanted)).unionByName(yandex.select(*wanted))
+    found = cut_lineage(attribution.attribute(entries, m.catalog, m.connections, catalog.warehouses(m.raw("stock_captures"))))
+    publish(attribution.unmatched_skus(found), f"{work or run_dir(spark, 'attribution')}/unmatched_skus")
+    return found.select("connection_id", "entry_key", "offer_id", "seller_sku", "matched_by", "warehouse_key", "net_payout")
+
+
+def load_raw_pages(pages: DataFrame, landing: str, path: str, keys: list[str], work: str | None = None) -> DataFrame:
+    """Read landed JSON pages (``keys`` and ``body``) as records of ``landing``; returns the pages with their records.
+
+    The records of good pages go to the table ``records`` of the ``work`` folder, with the page they came
+    from; broken pages go to ``broken_pages`` with the reason and their text.
+    """
+    work = work or run_dir(pages.sparkSession, "pages")
+    read = cut_lineage(raw_pages.read_pages(pages, LANDINGS[landing], path, keys))
+    records = raw_pages.page_records(read.select(*[F.col(k).alias(f"page_{k}") for k in keys], "status", "records"), [f"page_{k}" for k in keys])
+    publish(records, f"{work}/records")
+    publish(read.where("status = 'BROKEN'").select(*keys, "reason", "body"), f"{work}/broken_pages")
+    return read
 
 
 def finance_unmapped_labels(spark: SparkSession, root: str) -> DataFrame:

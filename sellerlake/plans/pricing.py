@@ -95,6 +95,13 @@ def apply_price_guards(spark: SparkSession, root: str) -> DataFrame:
     return e.select("offer_id", "final_price", "margin_after", "blocked_by")
 
 
+def optional_price_guards(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Constrained prices that a cautious seller would hold back, with the first reason."""
+    m = Model(spark, root, as_of)
+    e = m.price_evaluations.where(F.col("raw_price").isNotNull())
+    return e.select("offer_id", "final_price", "competitor_price", "competitor_trust", pricing.cautious_block(m.as_of_ts, F.col("final_price")).alias("blocked_by"))
+
+
 RUN_COLUMNS = ["offer_id", "connection_id", "policy_id", "mode", "decision", "reason", "current_price", "new_price",
                "change_amount", "change_pct"]
 

@@ -79,6 +79,12 @@ def measure_spikes(spark: SparkSession, root: str) -> DataFrame:
     return quality.measure_spikes(m.wb_entries[0].unionByName(m.ozon_entries[0]))
 
 
+def spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Spikes in revenue, logistics or refunds as alerts that close once the measure has calmed down."""
+    m = Model(spark, root)
+    return quality.spike_alerts(m.wb_entries[0].unionByName(m.ozon_entries[0]))
+
+
 EVAL_FIRST = _dt.date(2024, 12, 2)
 EVAL_LAST = _dt.date(2025, 1, 1)
 

@@ -140,6 +140,20 @@ PROMO_ACTIONS = _s(
     ("created_at", T), ("updated_at", T),
 )
 
+BID_RUNS = _s(
+    ("run_id", L), ("policy_id", L), ("workspace_id", L), ("status", S), ("started_at", T), ("completed_at", T),
+    ("decisions", ArrayType(_s(("decision_id", L), ("offer_id", L), ("connection_id", L), ("decision", S), ("current_bid", L), ("target_bid", L),
+                               ("pause_reason", S), ("drr_pct", M), ("at_max_bid", BooleanType()), ("created_at", T)))),
+    ("locks", ArrayType(_s(("lock_id", L), ("offer_id", L), ("connection_id", L), ("locked_bid", L), ("reason", S), ("created_at", T), ("expires_at", T)))),
+    ("quotes", ArrayType(_s(("offer_id", L), ("connection_id", L), ("competitive_bid", L), ("read_at", T)))),
+)
+
+QUEUES = _s(
+    ("queue_id", L), ("workspace_id", L), ("name", S), ("enabled", BooleanType()),
+    ("rules", ArrayType(_s(("field", S), ("op", S), ("values", ArrayType(S))))),
+    ("items", ArrayType(_s(("item_id", L), ("offer_id", L), ("status", S), ("created_at", T)))),
+)
+
 LANDINGS = {
     "connections": CONNECTIONS,
     "offers": OFFERS,
@@ -155,4 +169,6 @@ LANDINGS = {
     "promo_offers": PROMO_OFFERS,
     "promo_actions": PROMO_ACTIONS,
     "yandex_finance": YANDEX_FINANCE,
+    "bid_runs": BID_RUNS,
+    "queues": QUEUES,
 }
