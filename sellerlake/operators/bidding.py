@@ -17,9 +17,15 @@ BID_PARAMS = StructType([
     StructField("target_drr_pct", DecimalType(18, 4)), StructField("max_bid", LongType()),
     StructField("target_cpo", DecimalType(18, 4)), StructField("max_cpo", DecimalType(18, 4)),
     StructField("target_impressions", LongType()), StructField("drr_ceiling_pct", DecimalType(18, 4)),
-    StructField("starting_bid", LongType()),
+    StructField("starting_bid", LongType()), StructField("max_daily_spend", DecimalType(18, 2)),
 ])
 
+#: What earlier runs tell about a listing; unknown where signals come without them.
+HISTORY_COLUMNS = {
+    "hours_since_decision": "double", "recent_changes": "long", "pause_reason": "string", "bid_before_pause": "long",
+    "locked": "boolean", "competitive_bid": "long", "day_spend": "decimal(18,2)",
+}
+
 FLOOR_BID = 50
 
 
@@ -146,12 +152,16 @@ def minimal_presence() -> Column:
             .otherwise(_result(F.lit("HOLD"), target)))
 
 
-def launch(first_week: Column | None = None) -> Column:
-    """No bid: set the starting bid.  In the first week cut 10 % while DRR > 30, else hold."""
-    start_bid = F.coalesce(bp("starting_bid"), F.greatest(F.col("min_bid"), F.lit(FLOOR_BID)))
-    first_week = F.lit(True) if first_week is None else first_week
-    return (F.when(F.col("current_bid").isNull(), _result(F.lit("SET_BID"), start_bid))
-            .when(first_week & (F.col("drr_pct") > 30), _result(F.lit("BID_DOWN"), step(False, 10)))
+def first_week() -> Column:
+    """Whether the listing's last decision is under a week old, or there is none."""
+    return F.coalesce(F.col("hours_since_decision") < 7 * 24, F.lit(True))
+
+
+def launch() -> Column:
+    """Without a bid, take the starting bid, else the competitive one.  In the first week cut 10 % while DRR > 30; else hold."""
+    opening = F.coalesce(bp("starting_bid"), F.when(F.col("competitive_bid") > 0, F.col("competitive_bid")))
+    return (F.when(F.col("current_bid").isNull() & opening.isNotNull(), _result(F.lit("BID_UP"), opening))
+            .when(F.col("current_bid").isNotNull() & first_week() & (F.col("drr_pct") > 30), _result(F.lit("BID_DOWN"), step(False, 10)))
             .otherwise(_hold()))
 
 
@@ -161,60 +171,81 @@ STRATEGY_FUNCS = {
 }
 
 
-def apply_strategy(sig: DataFrame) -> DataFrame:
-    r = F.lit(None)
-    expr = None
+def apply_strategy(sig: DataFrame, launch_clicks: int = 50) -> DataFrame:
+    """The move that each listing's strategy proposes; a finished launch also proposes the next strategy."""
+    expr = F
     for name, fn in STRATEGY_FUNCS.items():
-        expr = F.when(F.col("strategy") == name, fn()) if expr is None else expr.when(F.col("strategy") == name, fn())
-    r = expr.otherwise(_hold())
-    x = sig.withColumn("bp", F.from_json("params", BID_PARAMS)).withColumn("_r", r)
-    x = x.withColumn("decision", F.col("_r.decision")).withColumn("target_bid", F.col("_r.target_bid")).drop("_r")
-    return x.withColumn("propose_strategy", F.when((F.col("strategy") == "LAUNCH") & F.lit(False), F.lit("ECONOMY_HOLD")))
+        expr = expr.when(F.col("strategy") == name, fn())
+    missing = {c: F.lit(None).cast(t) for c, t in HISTORY_COLUMNS.items() if c not in sig.columns}
+    x = sig.withColumns(missing | {"bp": F.from_json("params", BID_PARAMS)}).withColumn("_r", expr.otherwise(_hold()))
+    launched = (F.col("strategy") == "LAUNCH") & F.col("current_bid").isNotNull() & ~first_week() & (F.col("clicks") >= launch_clicks)
+    return x.select("*", F.col("_r.decision").alias("decision"), F.col("_r.target_bid").alias("target_bid"),
+                    F.when(launched, "ECONOMY_HOLD").alias("propose_strategy")).drop("_r")
+
 
+def bid_guard(low_stock_days: int = 7, drr_ceiling: float = 30, premium_pct: int = 50) -> Column:
+    """The first guard that blocks the proposed move, or null; holding needs no guard.
 
-def bid_guard(low_stock_days: int = 7, drr_ceiling: float = 30) -> Column:
-    """First blocking bid guard (↑ guards only block raises), or null."""
-    raising = F.col("decision").isin("BID_UP", "SET_BID")
+    Guards marked ``raising`` only stop raises.
+    """
+    raising = F.col("decision") == "BID_UP"
+    traffic = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("impressions", "clicks", "ad_orders"))
+    hours, rival = F.col("hours_since_decision"), F.col("competitive_bid")
+    premium = F.when(rival > 0, F.try_divide((F.col("current_bid") - rival) * 100, rival).cast("long"))
     checks = [
-        ("MANUAL_LOCK", F.lit(False)),
-        ("CAMPAIGN_INACTIVE", F.col("campaign_status").isNotNull() & (F.upper("campaign_status") != "ACTIVE")),
-        ("STALE_ADVERTISING_DATA", F.col("advert_id").isNotNull() & (F.coalesce(F.col("impressions"), F.lit(0)) == 0)),
+        ("MANUAL_LOCK", F.col("locked")),
+        ("CAMPAIGN_INACTIVE", F.upper("campaign_status") != "ACTIVE"),
+        ("STALE_ADVERTISING_DATA", (traffic == 0) | F.coalesce(hours > 48, F.lit(False))),
         ("STOCK_OUT", (F.col("stock_days") == 0) & raising),
         ("LOW_STOCK", (F.col("stock_days") < low_stock_days) & raising),
         ("ECONOMY", (F.col("margin_pct") <= 0) & raising),
+        ("FREQUENCY", hours < 4),
         ("DRR_CEILING", (F.col("drr_pct") > drr_ceiling) & raising),
+        ("DAILY_SPEND_LIMIT", (F.col("day_spend") >= bp("max_daily_spend")) & raising),
+        ("VOLATILITY", F.col("recent_changes") >= 3),
+        ("COMPETITIVENESS", (premium >= premium_pct) & raising),
     ]
-    out = F.lit(None).cast("string")
-    for name, cond in reversed(checks):
-        out = F.when(F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(out)
-    return out
+    moving = F.col("decision") != "HOLD"
+    return F.coalesce(*[F.when(moving & condition, name) for name, condition in checks])
+
+
+def resumes() -> Column:
+    """Whether an open pause has lost its cause: stock is back, or the margin is positive again."""
+    cleared = (F.col("pause_reason") == "STOCK_OUT") & (F.col("stock_days") > 0) | (F.col("pause_reason") == "NEGATIVE_MARGIN") & (F.col("margin_pct") > 0)
+    return F.coalesce(cleared, F.lit(False))
 
 
 def run(sig: DataFrame) -> DataFrame:
-    """Strategy then guards; a block holds the bid except that cuts and pauses always go through."""
+    """One decision per listing.
+
+    Without campaign and bid the listing is held.  A pause whose cause is gone ends with the bid before
+    it.  Else the strategy's move stands unless a guard blocks it; cuts and pauses always go through.
+    """
     x = apply_strategy(sig).withColumn("blocked_by", bid_guard())
-    none = F.col("advert_id").isNull() & F.col("current_bid").isNull()
-    passes = F.col("decision").isin("BID_DOWN", "PAUSE")
-    final = (F.when(none, "HOLD").when(F.col("blocked_by").isNotNull() & ~passes, "HOLD").otherwise(F.col("decision")))
-    target = F.when(final == F.col("decision"), F.col("target_bid")).otherwise(F.col("current_bid"))
-    x = x.withColumn("proposed", F.col("decision")).withColumn("decision", final).withColumn("target_bid", target)
+    idle = F.col("advert_id").isNull() & F.col("current_bid").isNull()
+    back = resumes() & ~idle
+    held = idle | F.col("blocked_by").isNotNull() & ~F.col("decision").isin("BID_DOWN", "PAUSE")
+    final = F.when(back, "RESUME").when(held, "HOLD").otherwise(F.col("decision"))
+    target = F.when(back, F.col("bid_before_pause")).when(held, F.col("current_bid")).otherwise(F.col("target_bid"))
+    others = [c for c in x.columns if c not in ("decision", "target_bid", "pause_reason")]
+    x = x.select(*others, F.col("decision").alias("proposed"), final.alias("decision"), target.alias("target_bid"))
     change = F.when(F.col("current_bid") > 0, rnd(F.try_divide(
         (F.col("target_bid") - F.col("current_bid")).cast("decimal(20,4)"), F.col("current_bid").cast("decimal(20,4)")) * 100, 2))
     at_max = (F.col("decision") == "HOLD") & bp("max_bid").isNotNull() & (F.col("current_bid") >= bp("max_bid"))
-    return x.withColumn("change_pct", change).withColumn("at_max_bid", at_max)
+    return x.select("*", change.alias("change_pct"), at_max.alias("at_max_bid"),
+                    F.when(F.col("decision") == "PAUSE", "STOCK_OUT").alias("pause_reason"))  # all strategies pause for want of stock only
 
 
 def blast_radius(decisions: DataFrame) -> DataFrame:
-    """Per policy run: flag when raises exceed half the eligible offers or any move exceeds 30 %.
+    """Per policy run: flag when raises exceed half the eligible listings or any move exceeds 30 %.
 
-    Both limits are halved in full-auto mode; the comparison is in integers.
+    Both limits are halved in full-auto mode.  Limits and moves are whole numbers, rounded towards zero.
     """
     g = decisions.groupBy("policy_id").agg(
         F.first("mode").alias("mode"), F.count(F.lit(1)).alias("eligible"),
         F.count_if(F.col("decision") == "BID_UP").alias("raises"),
-        F.max(F.abs("change_pct")).alias("max_move_pct"))
+        F.max(F.abs("change_pct").cast("int")).alias("max_move_pct"))
     full = F.col("mode") == "FULL_AUTO"
-    raise_limit = F.when(full, 25).otherwise(50)
-    move_limit = F.when(full, 15).otherwise(30)
-    flagged = (F.col("raises") * 100 > F.col("eligible") * raise_limit) | (F.coalesce(F.col("max_move_pct"), F.lit(0)) > move_limit)
+    most_raises = F.floor(F.col("eligible") * F.when(full, 25).otherwise(50) / 100)
+    flagged = (F.col("raises") > most_raises) | (F.coalesce(F.col("max_move_pct"), F.lit(0)) > F.when(full, 15).otherwise(30))
     return g.withColumn("flagged", flagged)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
 from sellerlake.operators import (
-    ads, bidding, catalog, costs, finance, inventory, orders, pnl, policies, pricing, promos, quality, returns,
+    ads, bid_history, bidding, catalog, costs, finance, inventory, orders, pnl, policies, pricing, promos, quality, returns,
     signals, views)
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.store import cut_lineage
@@ -214,9 +214,17 @@ class Model:
         return bidding.bidding_signals(self.resolved("BID"), self.catalog, self.raw("ad_stats"),
                                        self.ad_mart, self.product_pnl, self.demand, self.as_of_date)
 
+    def bid_candidates(self, recorded: DataFrame | None = None) -> DataFrame:
+        """Bidding signals with what earlier runs and the last full day's ad spend tell."""
+        day = self.ad_facts.where(F.col("ad_date") == F.date_sub(self.as_of_date, 1))
+        spent = day.groupBy("connection_id", F.col("nm_id").cast("string").alias("marketplace_sku")).agg(F.sum("spend").cast("decimal(18,2)").alias("day_spend"))
+        spent = spent.join(self.catalog.select("offer_id", "connection_id", "marketplace_sku"), ["connection_id", "marketplace_sku"]).select("offer_id", "day_spend")
+        history = bid_history.with_history(self.bidding_signals, self.raw("bid_runs"), self.as_of_ts, recorded)
+        return history.join(spent, "offer_id", "left")
+
     @cached_property
     def bid_run(self) -> DataFrame:
-        return bidding.run(self.bidding_signals)
+        return cut_lineage(bidding.run(self.bid_candidates()))
 
     # -- operational views -------------------------------------------------
     @cached_property
