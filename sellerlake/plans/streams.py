@@ -12,9 +12,9 @@ from sellerlake.plans.model import Model
 from sellerlake.plans.quality import EVAL_FIRST, EVAL_LAST
 from sellerlake.sources.store import cut_lineage
 from sellerlake.streaming import alerts as alert_stream
-from sellerlake.streaming.finance import stream_finance
-from sellerlake.streaming.marts import stream_marts
-from sellerlake.streaming.snapshots import stream_snapshots
+from sellerlake.streaming.finance import entry_schema, stream_finance
+from sellerlake.streaming.marts import posting_mart_schema, stream_marts
+from sellerlake.streaming.snapshots import snapshot_schema, stream_snapshots
 from sellerlake.streaming.tables import run_dir
 
 REFRESH_COLUMNS = ["connection_id", "posting_id", "posting_date", "seller_sku", "quantity", "revenue_amount",
@@ -48,26 +48,27 @@ def refresh_posting_pnl(spark: SparkSession, root: str, cutoff: str = "2024-10-0
     return out.select(*REFRESH_COLUMNS)
 
 
+STREAMED_ENTRY_COLUMNS = ["source_platform", "connection_id", "entry_key", "posting_id", "order_id", "marketplace_sku", "finance_date", "entry_type",
+                          "attribution_level", "revenue_amount", "net_payout"]
+
+
 def stream_finance_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Stream WB and Ozon finance landings into the canonical finance table and return it."""
+    """Stream WB and Ozon finance landings into the canonical finance table and return its main columns."""
     work = work or run_dir(spark, "finance")
-    t = stream_finance(spark, _landings(root), work)
-    return t.current().select("source_platform", "connection_id", "entry_key", "posting_id", "order_id",
-                              "marketplace_sku", "finance_date", "entry_type", "attribution_level",
-                              *[c for c in t.current().columns if c.endswith("_amount")], "net_payout")
+    return stream_finance(spark, _landings(root), work).table("finance", entry_schema(spark)).select(*STREAMED_ENTRY_COLUMNS)
 
 
 def stream_snapshot_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream stock captures into the deduplicated snapshot history and return it."""
     work = work or run_dir(spark, "snapshots")
-    return stream_snapshots(spark, landing_glob(root, "stock_captures"), work).current()
+    return stream_snapshots(spark, landing_glob(root, "stock_captures"), work).table("snapshots", snapshot_schema(spark))
 
 
 def stream_mart_refresh(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream finance loads, refreshing the marts after each; return the final posting mart."""
     work = work or run_dir(spark, "marts")
-    tables = stream_marts(spark, root, _landings(root), work)
-    return tables["posting_pnl"].current().select(*REFRESH_COLUMNS)
+    release = stream_marts(spark, root, _landings(root), work)
+    return release.table("posting_pnl", posting_mart_schema(Model(spark, root))).select(*REFRESH_COLUMNS)
 
 
 def stream_alerts(spark: SparkSession, root: str, first: _dt.date = EVAL_FIRST, last: _dt.date = EVAL_LAST,

@@ -31,6 +31,8 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.distinct()
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
                             *[F.col(c).alias(f"_r{i}") for i, c in enumerate(rest) if _orderable(df, c)])
@@ -44,9 +46,12 @@ def _orderable(df: DataFrame, col: str) -> bool:
 
 
 def upsert_changed(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                   compare: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                   compare: Sequence[str] | None = None, newest: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Merge ``batch`` into ``target`` by ``keys``.
 
+    Where the batch holds several versions of a key, the one with the greatest ``newest`` columns counts;
+    those need not be columns of the target.
+
     Returns ``(merged, changes)``: the merged table, and the batch rows that
     were inserted or that differ (null-safely) from the target in a compared
     column, tagged ``_change`` = INSERT / UPDATE.  A replayed batch yields no
@@ -55,7 +60,7 @@ def upsert_changed(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     keys = list(keys)
     cols = [c for c in target.columns]
     compare = list(compare) if compare is not None else [c for c in cols if c not in keys]
-    b = batch.select(*cols).dropDuplicates(keys)
+    b = latest_by(batch.select(*cols, *[c for c in newest if c not in cols]), keys, newest).select(*cols)
     t = target.select(*cols)
     same = F.lit(True)
     for c in compare:
@@ -71,7 +76,8 @@ def upsert_changed(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return merged, changes
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path itself, and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -91,14 +97,14 @@ def publish(df: DataFrame, base: str, partition_by: Sequence[str] = (), version:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    fs, _, jvm = _fs(df.sparkSession, target)
+    fs, _, jvm = file_system(df.sparkSession, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{COMMIT_MARKER}")).close()
     return target
 
 
 def committed_versions(spark: SparkSession, base: str) -> list[str]:
     """Committed version directories under ``base``, oldest first."""
-    fs, p, jvm = _fs(spark, base)
+    fs, p, jvm = file_system(spark, base)
     if not fs.exists(p):
         return []
     out = []

@@ -1,14 +1,21 @@
-"""Streaming finance ingestion (and the posting-mart refresh that follows each load)."""
+"""Streaming finance ingestion."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sellerlake.functions.dates import period
 from sellerlake.operators import finance
+from sellerlake.sources.release import Release, touched
 from sellerlake.sources.schemas import OZON_OPERATIONS, WB_REPORT_ROWS
-from sellerlake.streaming.tables import VersionedTable
+from sellerlake.sources.store import cut_lineage, upsert_changed
+
+KEYS = ["source_platform", "connection_id", "entry_key"]
+
 
 def entry_schema(spark: SparkSession) -> StructType:
     probe = finance.normalize_wb_finance(spark.createDataFrame([], WB_REPORT_ROWS))[0]
@@ -22,35 +29,38 @@ SOURCES = {
 
 
 def stream_finance(spark: SparkSession, landings: dict[str, str], work: str, max_files_per_trigger: int | None = None,
-                   on_batch=None) -> VersionedTable:
-    """Load WB and Ozon finance landings incrementally into one canonical finance table.
-
-    ``landings`` maps 'WB' / 'OZON' to a landing folder (or file).  Each
-    source is a file stream whose micro-batches are normalised and merged by
-    (source_platform, connection_id, entry_key).  No watermark or time limit
-    is applied, so lines landing months late are kept.  ``on_batch(entries,
-    batch_id)`` runs after each merge with the batch's entries (for mart
-    refreshes).  Progress lives in ``work/_checkpoints``; rerunning resumes.
+                   on_batch: Callable[[Release, DataFrame], None] | None = None) -> Release:
+    """Load WB and Ozon finance landings incrementally into one canonical ``finance`` table.
+
+    ``landings`` maps 'WB' / 'OZON' to a landing folder (or file).  Each source is a file stream whose
+    micro-batches are normalised and merged by (source_platform, connection_id, entry_key), month by
+    month: a line's date never changes, so only the months that a batch has lines for are rewritten.  No
+    watermark or time limit is applied, so lines landing months late are kept.
+
+    ``on_batch(release, entries)`` runs after each merge with all entries of the batch, new or not, and
+    may stage further tables.  Everything a batch changes is committed together; a batch that stopped
+    anywhere before that runs again in full.  Progress lives in ``work/_checkpoints``; rerunning resumes.
     """
-    target = VersionedTable(spark, f"{work}/finance", ["source_platform", "connection_id", "entry_key"],
-                            entry_schema(spark))
-    for platform, (schema, normalize) in SOURCES.items():
+    schema, month = entry_schema(spark), period(F.col("finance_date"))
+    for platform, (landing, normalize) in SOURCES.items():
         path = landings.get(platform)
         if not path:
             continue
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(landing)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(path)
 
         def merge(batch: DataFrame, batch_id: int, platform=platform, normalize=normalize) -> None:
-            entries = normalize(batch).withColumn("source_platform", F.lit(platform))
-            changes = target.merge(entries, batch_id * 10 + (0 if platform == "WB" else 1))
+            release = Release(spark, work)
+            entries = cut_lineage(normalize(batch).withColumn("source_platform", F.lit(platform)).select(*schema.fieldNames()))
+            merged, _ = upsert_changed(release.table("finance", schema, touched(entries, month)), entries, KEYS)
+            release.stage("finance", merged, month)
             if on_batch is not None:
-                on_batch(changes.drop("_change"), batch_id * 10 + (0 if platform == "WB" else 1))
+                on_batch(release, entries)
+            release.commit()
 
-        q = (stream.writeStream.foreachBatch(merge)
+        q = (reader.parquet(path).writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{work}/_checkpoints/finance_{platform.lower()}")
              .trigger(availableNow=True).start())
         q.awaitTermination()
-    return target
+    return Release(spark, work)

@@ -6,36 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.operators import ads, pnl, returns
 from sellerlake.plans.model import Model
+from sellerlake.sources.release import Release
 from sellerlake.sources.store import cut_lineage
-from sellerlake.streaming.finance import stream_finance
-from sellerlake.streaming.tables import VersionedTable
+from sellerlake.streaming.finance import entry_schema, stream_finance
 
 
 def stream_marts(spark: SparkSession, root: str, landings: dict[str, str], work: str,
-                 max_files_per_trigger: int | None = None) -> dict[str, VersionedTable]:
+                 max_files_per_trigger: int | None = None) -> Release:
     """Stream finance landings; after each batch refresh the posting mart incrementally and
-    rebuild the product, returns and advertising marts, publishing each version atomically.
+    rebuild the product, returns and advertising marts.
 
-    Other inputs (shipments, costs, catalogue, ads, returns) are read whole from ``root``.
+    The ledger and all marts of a batch become visible together.  Other inputs (shipments, costs,
+    catalogue, ads, returns) are read whole from ``root``.
     """
     m = Model(spark, root)
     lines, history, catalog, conns = m.shipment_lines, m.cost_history, m.catalog, m.connections
-    probe = pnl.posting_pnl(spark.createDataFrame([], m.entries.schema), lines, history, catalog, conns)
-    tables: dict[str, VersionedTable] = {
-        "posting_pnl": VersionedTable(spark, f"{work}/posting_pnl", ["connection_id", "posting_id"], probe.schema)}
-    fin = VersionedTable(spark, f"{work}/finance", [], None)
-
-    def refresh(changes: DataFrame, batch_id: int) -> None:
-        entries = fin.current().drop("source_platform")
-        new = changes.drop("source_platform")
-        mart = tables["posting_pnl"].current()
-        fresh = cut_lineage(pnl.refresh_posting_pnl(mart, entries, new, lines, history, catalog, conns))
-        tables["posting_pnl"].replace(fresh, batch_id)
-        product = pnl.product_pnl(fresh, entries, m.ad_facts, catalog)
-        for name, df in (("product_pnl", product), ("returns_mart", returns.returns_mart(m.return_facts, lines)),
-                         ("ad_mart", ads.ad_product_mart(m.ad_facts, entries, catalog))):
-            t = tables.setdefault(name, VersionedTable(spark, f"{work}/{name}", [], df.schema))
-            t.replace(df, batch_id)
-
-    tables["finance"] = stream_finance(spark, landings, work, max_files_per_trigger, on_batch=refresh)
-    return tables
+    schema = entry_schema(spark)
+    posting_schema = posting_mart_schema(m)
+
+    def refresh(release: Release, batch: DataFrame) -> None:
+        entries = release.table("finance", schema).drop("source_platform")
+        mart = release.table("posting_pnl", posting_schema)
+        fresh = cut_lineage(pnl.refresh_posting_pnl(mart, entries, batch.drop("source_platform"), lines, history, catalog, conns))
+        release.stage("posting_pnl", fresh)
+        release.stage("product_pnl", pnl.product_pnl(fresh, entries, m.ad_facts, catalog))
+        release.stage("returns_mart", returns.returns_mart(m.return_facts, lines))
+        release.stage("ad_mart", ads.ad_product_mart(m.ad_facts, entries, catalog))
+
+    return stream_finance(spark, landings, work, max_files_per_trigger, on_batch=refresh)
+
+
+def posting_mart_schema(m: Model):
+    none = m.spark.createDataFrame([], entry_schema(m.spark)).drop("source_platform")
+    return pnl.posting_pnl(none, m.shipment_lines, m.cost_history, m.catalog, m.connections).schema

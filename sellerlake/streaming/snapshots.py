@@ -5,45 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.functions.dates import period
 from sellerlake.operators.catalog import stock_snapshots
+from sellerlake.sources.release import Release, touched
 from sellerlake.sources.schemas import STOCK_CAPTURES
-from sellerlake.streaming.tables import VersionedTable
+from sellerlake.sources.store import cut_lineage
 
-SNAPSHOT_KEYS = ["offer_id", "warehouse_key", "captured_at"]
 
+def stream_snapshots(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = None) -> Release:
+    """Append stock captures to the table ``snapshots`` as they land, in any order.
 
-def stream_snapshots(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = None
-                     ) -> VersionedTable:
-    """Append stock captures to the snapshot history as they land, in any order.
-
-    Distinct raw captures are kept in their own table so that captures of
-    one key arriving in different batches still add up once each, and a
-    replayed capture changes nothing.  Touched keys are recomputed from all
-    their distinct captures.
+    Distinct raw captures are kept in the table ``captures``, so that captures of one key arriving in
+    different batches still add up once each, and a replayed capture changes nothing.  A batch rewrites
+    only the months that it has captures of, and both tables are committed together.
     """
-    probe = stock_snapshots(spark.createDataFrame([], STOCK_CAPTURES))
-    raw = VersionedTable(spark, f"{work}/captures", list(STOCK_CAPTURES.fieldNames()), STOCK_CAPTURES)
-    snaps = VersionedTable(spark, f"{work}/snapshots", SNAPSHOT_KEYS, probe.schema)
+    month = period(F.to_date("captured_at"))
     reader = spark.readStream.schema(STOCK_CAPTURES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        existing = raw.current()
-        new = batch.distinct().subtract(existing)
-        keyed = new.select("offer_id", F.coalesce("warehouse_ext", "stock_type").alias("warehouse_key"),
-                           "captured_at").distinct()
-        all_raw = existing.unionByName(new)
-        raw.replace(all_raw, batch_id)
-        touched_raw = all_raw.join(keyed, (all_raw["offer_id"] == keyed["offer_id"])
-                                   & (F.coalesce(all_raw["warehouse_ext"], all_raw["stock_type"]) == keyed["warehouse_key"])
-                                   & (all_raw["captured_at"] == keyed["captured_at"]), "left_semi")
-        fresh = stock_snapshots(touched_raw)
-        cols = probe.schema.fieldNames()
-        kept = snaps.current().join(keyed, SNAPSHOT_KEYS, "left_anti").select(*cols)
-        snaps.replace(kept.unionByName(fresh.select(*cols)), batch_id)
+        release = Release(spark, work)
+        known = release.table("captures", STOCK_CAPTURES, touched(batch, month))
+        captures = cut_lineage(known.unionByName(batch.select(*STOCK_CAPTURES.fieldNames())).distinct())
+        release.stage("captures", captures, month)
+        release.stage("snapshots", stock_snapshots(captures), month)
+        release.commit()
 
     q = (reader.parquet(landing).writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{work}/_checkpoints/snapshots").trigger(availableNow=True).start())
     q.awaitTermination()
-    return snaps
+    return Release(spark, work)
+
+
+def snapshot_schema(spark: SparkSession):
+    return stock_snapshots(spark.createDataFrame([], STOCK_CAPTURES)).schema

@@ -59,6 +59,13 @@ def test_upsert_leaves_rows_alone_whose_compared_columns_are_equal(spark):
     assert merged.first().note == "old" and changes.isEmpty()
 
 
+def test_upsert_takes_the_newest_version_of_a_batch(spark):
+    old = spark.createDataFrame([(1, 5)], "id int, price int")
+    batch = spark.createDataFrame([(1, 9, 1), (1, 7, 3), (1, 8, 2), (2, 1, 1)], "id int, price int, version int")
+    merged, changes = upsert_changed(old, batch, ["id"], newest=["version"])
+    assert sorted(map(tuple, merged.collect())) == [(1, 7), (2, 1)] and changes.count() == 2
+
+
 def test_stock_compares_each_warehouse_with_itself(spark):
     catalog = spark.createDataFrame([(1, 1, "ACTIVE")], "offer_id long, connection_id long, status string")
     stock = [(1, "a", 1, 100), (1, "b", 2, 50), (1, "a", 3, 100), (1, "b", 4, 50)]

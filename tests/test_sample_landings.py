@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sellerlake.plans import ingest, profit, streams
-from sellerlake.streaming.finance import stream_finance
+from sellerlake.streaming.finance import entry_schema, stream_finance
 from sellerlake.streaming.snapshots import stream_snapshots
 
 
@@ -41,7 +41,7 @@ def test_stream_finance_equals_batch_with_restart(spark, data_dir, scratch):
     import shutil
     shutil.copy(glob.glob(f"{scratch}/in/wb_report_rows/part-000.parquet")[0], f"{scratch}/in/wb_report_rows/part-999.parquet")
     t = stream_finance(spark, landings, work, max_files_per_trigger=1)
-    got = t.current().drop("source_platform")
+    got = t.table("finance", entry_schema(spark)).drop("source_platform")
     batch = ingest.ingest_wb_finance(spark, data_dir).unionByName(
         ingest.ingest_ozon_finance(spark, data_dir).withColumn("seller_sku", F.lit(None).cast("string")))
     assert _same(got.select(*batch.columns), batch)
@@ -51,4 +51,4 @@ def test_stream_snapshots_equal_batch(spark, data_dir, scratch):
     _split(f"{data_dir}/stock_captures.parquet", f"{scratch}/in/stock", 4, "captured_at")
     t = stream_snapshots(spark, f"{scratch}/in/stock", f"{scratch}/work", max_files_per_trigger=1)
     batch = ingest.ingest_stock_snapshots(spark, data_dir)
-    assert _same(t.current().select(*batch.columns), batch)
+    assert _same(t.table("snapshots", batch.schema), batch)
