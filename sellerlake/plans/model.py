@@ -4,23 +4,33 @@
 canonical ledger, facts, dimensions and marts as properties.  Each property
 is a lazy plan built once per model, so a report that needs the posting mart
 and the product mart shares one ledger subtree and Spark can reuse its
-exchanges.  Large intermediate marts are cut from their lineage when the
-session names a shared checkpoint folder.
+exchanges.
+
+The ledger, facts, marts and signals are published: built once for a state of
+the landings, written as a committed version, and read back with column and
+filter pushdown by every later job and report, in other sessions too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
+from sellerlake.functions.dates import DEFAULT_AS_OF, as_ts, ts_lit
 from sellerlake.operators import (
     ads, bid_history, bidding, catalog, costs, finance, inventory, orders, pnl, policies, pricing, promos, quality, returns,
     signals, views)
 from sellerlake.sources.landing import Landing
-from sellerlake.sources.store import cut_lineage
+from sellerlake.sources.store import checkpoint_dir, committed_versions, cut_lineage, publish, read_current
+
+
+#: Session setting that names a lasting folder for published tables; else they go to the checkpoint folder.
+TABLES_FOLDER = "spark.sellerlake.tables"
+#: Part of the published tables' path.  Raise it when a formula changes, so that they are built anew.
+FORMULAS = 1
 
 
 class Model:
@@ -38,6 +48,24 @@ class Model:
     def as_of_date(self):
         return F.to_date(ts_lit(self.as_of))
 
+    @cached_property
+    def published_at(self) -> str | None:
+        """Where this state of the landings has its tables; None if the session names no shared folder."""
+        folder = self.spark.conf.get(TABLES_FOLDER, None) or checkpoint_dir(self.spark)
+        return folder and f"{folder.rstrip('/')}/published/{self.landing.fingerprint()}-{FORMULAS}"
+
+    def published(self, name: str, build: Callable[[], DataFrame], by: Sequence[str] = (), dated: bool = False) -> DataFrame:
+        """The table ``name``, built and committed if that hasn't been done for this state of the landings.
+
+        ``by`` names partition columns; ``dated`` tables depend on the model's ``as_of``.
+        """
+        if self.published_at is None:
+            return build()
+        base = f"{self.published_at}/{name}" + (f"-{as_ts(self.as_of):%Y%m%dT%H%M%S}" if dated else "")
+        if not committed_versions(self.spark, base):
+            publish(build(), base, by)
+        return read_current(self.spark, base)
+
     def raw(self, name: str) -> DataFrame:
         return self.landing.read(name)
 
@@ -48,7 +76,7 @@ class Model:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog.current_catalog(self.raw("offers"), self.connections)
+        return self.published("catalog", lambda: catalog.current_catalog(self.raw("offers"), self.connections))
 
     @cached_property
     def price_history(self) -> DataFrame:
@@ -73,12 +101,12 @@ class Model:
     @cached_property
     def entries(self) -> DataFrame:
         """The ledger behind the marts: WB and Ozon entries."""
-        return cut_lineage(self.wb_entries[0].unionByName(self.ozon_entries[0]))
+        return self.published("entries", lambda: self.wb_entries[0].unionByName(self.ozon_entries[0]))
 
     # -- facts ------------------------------------------------------------
     @cached_property
     def shipment_lines(self) -> DataFrame:
-        return orders.shipment_lines(self.raw("shipments"))[0]
+        return self.published("shipment_lines", lambda: orders.shipment_lines(self.raw("shipments"))[0])
 
     @cached_property
     def return_facts(self) -> DataFrame:
@@ -99,30 +127,30 @@ class Model:
 
     @cached_property
     def cost_history(self) -> DataFrame:
-        return costs.cost_history(self.cost_lines)
+        return self.published("cost_history", lambda: costs.cost_history(self.cost_lines))
 
     # -- marts ------------------------------------------------------------
     @cached_property
     def posting_pnl(self) -> DataFrame:
-        return cut_lineage(pnl.posting_pnl(self.entries, self.shipment_lines, self.cost_history, self.catalog,
-                                           self.connections))
+        return self.published("posting_pnl", lambda: pnl.posting_pnl(
+            self.entries, self.shipment_lines, self.cost_history, self.catalog, self.connections))
 
     @cached_property
     def product_pnl(self) -> DataFrame:
-        return pnl.product_pnl(self.posting_pnl, self.entries, self.ad_facts, self.catalog)
+        return self.published("product_pnl", lambda: pnl.product_pnl(self.posting_pnl, self.entries, self.ad_facts, self.catalog), by=["period"])
 
     @cached_property
     def inventory_mart(self) -> DataFrame:
-        return inventory.inventory_mart(self.stock_snapshots, self.shipment_lines, self.catalog,
-                                        self.cost_history, self.as_of_ts)
+        return self.published("inventory_mart", lambda: inventory.inventory_mart(
+            self.stock_snapshots, self.shipment_lines, self.catalog, self.cost_history, self.as_of_ts), dated=True)
 
     @cached_property
     def returns_mart(self) -> DataFrame:
-        return returns.returns_mart(self.return_facts, self.shipment_lines)
+        return self.published("returns_mart", lambda: returns.returns_mart(self.return_facts, self.shipment_lines), by=["period"])
 
     @cached_property
     def ad_mart(self) -> DataFrame:
-        return ads.ad_product_mart(self.ad_facts, self.entries, self.catalog)
+        return self.published("ad_mart", lambda: ads.ad_product_mart(self.ad_facts, self.entries, self.catalog), by=["period"])
 
     # -- decisions inputs --------------------------------------------------
     @cached_property
@@ -166,9 +194,9 @@ class Model:
 
     @cached_property
     def pricing_signals(self) -> DataFrame:
-        return cut_lineage(signals.pricing_signals(
+        return self.published("pricing_signals", lambda: signals.pricing_signals(
             self.catalog, self.latest_prices, self.cost_history, self.stock_snapshots, self.cost_signals,
-            self.demand, self.competitor, self.promo_status, self.connections, self.price_actions, self.as_of_ts))
+            self.demand, self.competitor, self.promo_status, self.connections, self.price_actions, self.as_of_ts), dated=True)
 
     @cached_property
     def freshness(self) -> DataFrame:
@@ -183,8 +211,7 @@ class Model:
     @cached_property
     def price_evaluations(self) -> DataFrame:
         """Strategy, constraints and guards for every listing with a PRICE policy (no run filters)."""
-        # A lineage cut here also keeps the large decision expressions out of downstream plans.
-        return cut_lineage(pricing.decide(self.price_candidates, self.as_of_ts))
+        return self.published("price_evaluations", lambda: pricing.decide(self.price_candidates, self.as_of_ts), dated=True)
 
     @cached_property
     def pricing_run(self) -> DataFrame:
@@ -211,8 +238,8 @@ class Model:
 
     @cached_property
     def bidding_signals(self) -> DataFrame:
-        return bidding.bidding_signals(self.resolved("BID"), self.catalog, self.raw("ad_stats"),
-                                       self.ad_mart, self.product_pnl, self.demand, self.as_of_date)
+        return self.published("bidding_signals", lambda: bidding.bidding_signals(
+            self.resolved("BID"), self.catalog, self.raw("ad_stats"), self.ad_mart, self.product_pnl, self.demand, self.as_of_date), dated=True)
 
     def bid_candidates(self, recorded: DataFrame | None = None) -> DataFrame:
         """Bidding signals with what earlier runs and the last full day's ad spend tell."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.sources.schemas import LANDINGS
+from sellerlake.sources.store import file_system
 
 
 class Landing:
@@ -23,3 +26,16 @@ class Landing:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(LANDINGS[name]).parquet(self.path(name))
+
+    def fingerprint(self) -> str:
+        """Names the present state of the landings: it changes when files are added, removed or replaced.
+
+        Told by the number and size of each landing's files and the time its folder last changed.
+        """
+        state = []
+        for name in sorted(LANDINGS):
+            fs, path, _ = file_system(self.spark, self.path(name))
+            if fs.exists(path):
+                held = fs.getContentSummary(path)
+                state.append((name, held.getFileCount(), held.getLength(), fs.getFileStatus(path).getModificationTime()))
+        return hashlib.sha256(repr((self.root, state)).encode()).hexdigest()[:24]

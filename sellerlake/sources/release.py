@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sellerlake.sources.store import file_system
+from sellerlake.sources.store import file_system, read_text
 
 PART = "_part"
 
@@ -28,16 +28,12 @@ class Release:
         self.number, self.folders = self._newest()
 
     def _newest(self) -> tuple[int, dict[str, dict[str, str]]]:
-        fs, folder, jvm = file_system(self.spark, f"{self.path}/_manifests")
+        fs, folder, _ = file_system(self.spark, f"{self.path}/_manifests")
         names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         numbers = sorted(int(name[:-5]) for name in names if name.endswith(".json"))
         if not numbers:
             return 0, {}
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifests/{numbers[-1]:012d}.json"))
-        try:
-            return numbers[-1], json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        return numbers[-1], json.loads(read_text(self.spark, f"{self.path}/_manifests/{numbers[-1]:012d}.json"))
 
     def table(self, name: str, schema: StructType, parts: list[str | None] | None = None) -> DataFrame:
         """A table as this release knows it, uncommitted changes included; only the partitions ``parts``, if given."""

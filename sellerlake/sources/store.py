@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 
@@ -86,8 +87,8 @@ def file_system(spark: SparkSession, path: str):
 def publish(df: DataFrame, base: str, partition_by: Sequence[str] = (), version: str | None = None) -> str:
     """Write ``df`` as a new version under ``base`` and commit it atomically.
 
-    The data lands in ``base/v=<version>``; only after the write succeeds is an
-    empty commit marker created there.  Readers (:func:`read_current`) pick the
+    The data lands in ``base/v=<version>``; only after the write succeeds is a
+    commit marker created there, which holds the order of the columns.  Readers (:func:`read_current`) pick the
     newest committed version, so a failed build leaves the previous one
     readable.  Returns the version directory.
     """
@@ -98,7 +99,9 @@ def publish(df: DataFrame, base: str, partition_by: Sequence[str] = (), version:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     fs, _, jvm = file_system(df.sparkSession, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{COMMIT_MARKER}")).close()
+    marker = fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{COMMIT_MARKER}"))
+    marker.write(bytearray(json.dumps(df.columns).encode()))
+    marker.close()
     return target
 
 
@@ -118,7 +121,19 @@ def committed_versions(spark: SparkSession, base: str) -> list[str]:
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     """The newest committed version under ``base``, or None."""
     versions = committed_versions(spark, base)
-    return spark.read.parquet(versions[-1]) if versions else None
+    if not versions:
+        return None
+    return spark.read.parquet(versions[-1]).select(*json.loads(read_text(spark, f"{versions[-1]}/{COMMIT_MARKER}")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    fs, file, jvm = file_system(spark, path)
+    stream = fs.open(file)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[Column] = (),
