@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.llm.near_dedup import mixed
 from sellerlake.llm.passages import A, lists, table
-from sellerlake.llm.shared import stored
+from sellerlake.llm.shared import discard, stored
 
 DISCOUNT = 0.75
 #: The share of words in a toxic text that come from the toxic model.
@@ -57,6 +58,10 @@ def evidence(k0: Column, k1: Column, n0: int, n1: int) -> Column:
     return F.greatest(2 * (part(k0, n0) + part(k1, n1)), F.lit(0.0))
 
 
+#: Portions in which pairs are weighed and texts scored; the disk needed for shuffles shrinks with their number.
+PORTIONS = 6
+
+
 def weight(ratio: Column) -> Column:
     """What a word with this log-likelihood ratio adds to that of the mixture."""
     return F.log1p(SHARE * F.expm1(ratio))
@@ -109,7 +114,7 @@ def log_ratios(rows: DataFrame) -> tuple[DataFrame, float]:
     pairs = stored(pairs.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pairs")
 
     both = lambda make: [make(c).alias(f"k{c}") for c in (0, 1)]
-    words = stored(pairs.groupBy("word").agg(*both(lambda c: F.sum((F.col(f"n{c}") > 0).cast("long")))), "words")
+    counted = words = stored(pairs.groupBy("word").agg(*both(lambda c: F.sum((F.col(f"n{c}") > 0).cast("long")))), "words")
     total = words.agg(*both(lambda c: F.sum(f"k{c}")), *(F.sum((F.col(f"k{c}") > 0).cast("long")).alias(f"v{c}") for c in (0, 1)), F.count("*").alias("v")).first()
     if not total.k0 or not total.k1:
         return words.select(F.col("word").alias("name"), F.lit(0.0).alias("weight")).limit(0), 0.0
@@ -125,20 +130,31 @@ def log_ratios(rows: DataFrame) -> tuple[DataFrame, float]:
             .otherwise(F.col(f"p{c}")) for c in (0, 1)]
     sure = evidence(F.col("n0"), F.col("n1"), sizes.n0, sizes.n1)
     double = ratio + (F.log(each[1] / each[0]) - ratio) * sure / (sure + EVIDENCE)
-    double = pairs.join(before, "before").join(words, "word").select("name", (weight(double) - weight(ratio)).alias("weight"))
-    single = words.select(F.col("word").alias("name"), (weight(ratio) - unknown).alias("weight"))
-    return stored(single.unionByName(double), "weights"), unknown
+    parts = [stored(words.select(F.col("word").alias("name"), (weight(ratio) - unknown).cast("float").alias("weight")), "weights")]
+    for portion in range(PORTIONS):
+        some = pairs.where(F.pmod("before", F.lit(PORTIONS)) == portion).join(before, "before").join(words, "word")
+        parts.append(stored(some.select("name", (weight(double) - weight(ratio)).cast("float").alias("weight")), "weights"))
+    discard(pairs, counted)
+    return reduce(DataFrame.unionByName, parts), unknown
 
 
-def ratios(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
-    """The ``keep`` columns and ``ratio`` of each whole text; 0 without words."""
+def ratios(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str, portions: int = 1) -> DataFrame:
+    """The ``keep`` columns and ``ratio`` of each whole text; 0 without words.
+
+    Joining the weights takes several times the texts' size in shuffle files, so the texts can be taken
+    in ``portions``, one after the other.
+    """
     key = F.xxhash64(*keep, text)
-    names = docs.select(key.alias("key"), word_names(text).alias("words")).mapInArrow(names_of, "key long, name long, share float")
     # Shares of a text's words add up to 1, and so do those of its pairs; equal rows add up together.
     mean = 2 * F.sum(F.col("share") * F.coalesce("weight", F.lit(0.0))) / F.sum("share") + model.unknown
-    found = names.join(model.weights, "name", "left").groupBy(F.col("key").alias("__key")).agg(mean.alias("ratio"))
+    found = []
+    for portion in range(portions):
+        chosen = docs.where(F.pmod(key, F.lit(portions)) == portion) if portions > 1 else docs
+        names = chosen.select(key.alias("key"), word_names(text).alias("words")).mapInArrow(names_of, "key long, name long, share float")
+        rated = names.join(model.weights, "name", "left").groupBy(F.col("key").alias("__key")).agg(mean.alias("ratio"))
+        found.append(stored(rated, "ratios") if portions > 1 else rated)
     own = docs.select(*keep, key.alias("__key"))
-    return own.join(found, "__key", "left").select(*keep, F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
+    return own.join(reduce(DataFrame.unionByName, found), "__key", "left").select(*keep, F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
 
 
 def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -156,6 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     Without labels of both kinds the model has no entries and scores everything alike.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where("toxic in (0, 1) and id is not null").dropDuplicates(["id"])
+    known = stored(known, "labelled")  # with its size known, Spark needn't shuffle the texts to join a small one
     aside = known.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(sample, known.count() // 8))
     plain = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     model = ToxicityModel(*log_ratios(plain.join(known.join(F.broadcast(aside), "id", "left_anti"), "id")))
@@ -169,4 +186,4 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns and ``score`` from 0 to 1; null and empty texts count as having no toxic word."""
     scaled = model.slope * F.log(LEAST + F.greatest(F.col("ratio"), F.lit(0.0))) + model.intercept
-    return ratios(docs, model, keep, text).select(*keep, (1 / (1 + F.exp(-scaled))).alias("score"))
+    return ratios(docs, model, keep, text, PORTIONS).select(*keep, (1 / (1 + F.exp(-scaled))).alias("score"))
