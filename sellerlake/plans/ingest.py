@@ -13,24 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import DEFAULT_AS_OF, ts_lit
-from sellerlake.operators import attribution, catalog, costs, finance, raw_pages
+from sellerlake.operators import attribution, catalog, costs, finance, orders, raw_pages
 from sellerlake.plans.model import Model
 from sellerlake.sources.schemas import LANDINGS
 from sellerlake.sources.store import cut_lineage, publish
-from sellerlake.streaming.tables import run_dir
+from sellerlake.streaming.tables import VersionedTable, run_dir
 
 WB_ENTRY_COLUMNS = finance.ENTRY_COLUMNS
 OZON_ENTRY_COLUMNS = [c for c in finance.ENTRY_COLUMNS if c != "seller_sku"]
 
 
-def ingest_wb_finance(spark: SparkSession, root: str) -> DataFrame:
-    """WB realisation report lines → canonical signed finance entries."""
-    return Model(spark, root).wb_entries[0].select(*WB_ENTRY_COLUMNS)
+def upserted(read: tuple[DataFrame, DataFrame], name: str, keys: list[str], work: str | None) -> DataFrame:
+    """Merge good rows into the table ``name`` of the ``work`` folder, and report rejected ones in ``<name>_rejected``.
 
+    Returns the table.  Rows that are there already change nothing, so a job can run again on the same
+    input.  Without ``work`` the tables go to a new folder in the session's shared one.
+    """
+    good, rejected = read
+    spark = good.sparkSession
+    work = work or run_dir(spark, name)
+    table = VersionedTable(spark, f"{work}/{name}", keys, good.schema)
+    table.merge(good, 0)
+    publish(rejected, f"{work}/{name}_rejected")
+    return table.current()
+
+
+def ingest_wb_finance(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """WB realisation report lines → canonical signed finance entries, merged into ``wb_finance``."""
+    return upserted(Model(spark, root).wb_entries, "wb_finance", ["connection_id", "entry_key"], work).select(*WB_ENTRY_COLUMNS)
 
-def ingest_ozon_finance(spark: SparkSession, root: str) -> DataFrame:
-    """Ozon finance transactions → canonical signed finance entries."""
-    return Model(spark, root).ozon_entries[0].select(*OZON_ENTRY_COLUMNS)
+
+def ingest_ozon_finance(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Ozon finance transactions → canonical signed finance entries, merged into ``ozon_finance``."""
+    return upserted(Model(spark, root).ozon_entries, "ozon_finance", ["connection_id", "entry_key"], work).select(*OZON_ENTRY_COLUMNS)
 
 
 def ingest_yandex_finance(spark: SparkSession, root: str, taxonomy: DataFrame | None = None) -> DataFrame:
@@ -114,9 +129,10 @@ def ingest_shipments(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).shipment_lines
 
 
-def ingest_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Return facts with a resolved date and a clean reason."""
-    return Model(spark, root).return_facts
+def ingest_returns(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Return facts with a resolved date and a clean reason, merged into ``returns``; claims without a date are rejected."""
+    m = Model(spark, root)
+    return upserted(orders.return_facts(m.raw("return_claims"), m.connections), "returns", ["return_id"], work)
 
 
 def ingest_ad_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -32,8 +32,10 @@ class VersionedTable:
         publish(df, self.path, version=f"{time.time_ns():020d}-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert ``batch`` by key and publish; returns the changed rows."""
+        """Upsert ``batch`` by key and publish, unless it changes nothing; returns the changed rows."""
         merged, changes = upsert_changed(self.current(), batch.select(*self.schema.fieldNames()), self.keys)
+        if changes.isEmpty():
+            return changes
         merged = cut_lineage(merged)
         self.replace(merged, batch_id)
         return changes
