@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.shared import stored
+from sellerlake.llm.shared import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,16 +16,20 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of the component's size.
     """
     edges = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    found = None
+    found = held = None  # ``held`` is the table that ``found`` reads
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("to")), "steps")
+        left, right = step.toDF("a", "a_to"), step.toDF("b", "b_to")
+        merged = edges.join(left, "a").join(right, "b").where("a_to != b_to")
+        merged = stored(merged.select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct(), "links")
+        discard(edges)
+        edges = merged
         if found is None:
-            found = step.select("id", F.col("to").alias("component_id"))
+            found, held = step.select("id", F.col("to").alias("component_id")), step
         else:
             moved = found.join(step, found["component_id"] == step["id"], "left")
             found = stored(moved.select(found["id"], F.coalesce("to", "component_id").alias("component_id")), "components")
-        left, right = step.toDF("a", "a_to"), step.toDF("b", "b_to")
-        merged = edges.join(left, "a").join(right, "b").where("a_to != b_to")
-        edges = stored(merged.select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct(), "links")
+            discard(held, step)
+            held = found
     return links.sparkSession.createDataFrame([], "id long, component_id long") if found is None else found

@@ -5,9 +5,10 @@ most 23 components have, by the pigeonhole principle, a chunk with at most one d
 document therefore files every chunk five times, leaving out one component at a time, and such
 pairs surely meet under a common key.  At a similarity of 0.8, 12 components differ on average.
 
-Under a key, documents aren't all paired with each other.  Each round compares them with one of
-them, the pivot, and leaves out those already in its component.  Groups of copies thus merge after a
-few rounds, and only pairs that then still are in different components are compared one by one.
+Under a key, documents aren't all paired with each other.  First each is compared with one other, the
+pivot: the one that meets most documents under the keys they share, hence the likely original of edited
+copies.  Documents that still meet some of another component are then paired by their rarest
+shingles, which finds every pair that is similar enough and few others, also in a large group.
 """
 
 from __future__ import annotations
@@ -24,9 +25,6 @@ from sellerlake.llm.components import components
 from sellerlake.llm.shared import discard, stored
 
 CHUNKS, PER_CHUNK = 12, 5
-#: Rounds with a pivot before the remaining pairs are compared one by one; a round that leaves more
-#: than this share of the pairs is the last.
-MOST_TURNS, WORTHWHILE = 8, 0.7
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * PER_CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(1, 1 << 63, CHUNKS * PER_CHUNK, dtype=np.uint64)
@@ -100,23 +98,57 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of ids ``(a, b)`` with the sizes of their sets' intersection (``both``) and union (``either``)."""
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    """``pairs`` of ids ``(a, b)`` with the sizes of their sets' intersection (``both``) and union (``either``).
+
+    An id that is ``b`` in many pairs has its set copied, so that no task gets all of them.
+    """
+    crowds = pairs.groupBy("b").agg((F.count("*") / 1000).cast("int").alias("last"))
+    left = pairs.join(crowds, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("last") + 1).cast("int").alias("part"))
+    left = left.join(sets.toDF("a", "set_a"), "a")
+    right = sets.toDF("b", "set_b").join(crowds, "b").select("b", "set_b", F.explode(F.sequence(F.lit(0), "last")).alias("part"))
     both = F.size(F.array_intersect("set_a", "set_b"))
-    sized = pairs.join(left, "a").join(right, "b").select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sum"))
+    sized = left.join(right, ["b", "part"]).select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sum"))
     return sized.select("a", "b", "both", (F.col("sum") - F.col("both")).alias("either"))
 
 
-def with_component(met: DataFrame, links: DataFrame) -> DataFrame:
-    """``key`` and ``id`` with the id's ``component`` so far."""
-    return met.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
+def pivot_pairs(met: DataFrame) -> DataFrame:
+    """At most one pair ``(a, b)`` for each id of ``met`` (``key``, ``id`` and ``n``, the key's rows).
+
+    Of the ids under a key, the pivot is that with the most rows under all its keys; of the pivots of
+    an id's keys, ``b`` is again the first by that order.
+    """
+    ranked = met.join(met.groupBy("id").agg(F.sum("n").alias("near")), "id")
+    pivots = ranked.groupBy("key").agg(F.max(F.struct("near", "id")).alias("pivot"))
+    others = met.join(pivots, "key").where("id != pivot.id")
+    return others.groupBy(F.col("id").alias("a")).agg(F.max("pivot").alias("pivot")).select("a", F.col("pivot.id").alias("b"))
+
+
+def still_apart(met: DataFrame, found: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the ids that meet another component under some key."""
+    placed = met.join(found, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
+    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return placed.join(mixed_keys, "key", "left_semi").select("id", "component").distinct()
 
 
-def pairs_left(placed: DataFrame) -> int:
-    """How many pairs under a common key are in different components."""
-    parts = placed.groupBy("key", "component").count()
-    keys = parts.groupBy("key").agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("left"))
-    return keys.agg(F.sum("left")).first()[0] or 0
+def rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``apart`` in different components, with all that are similar enough among them.
+
+    Each set is put in order, shingles that few of the sets hold first.  Two sets of n and m shingles
+    with a similarity of p have at least (n + m) * p / (1 + p) in common, so the first that they share must have as
+    many places from itself to the end, in both.  Only the first n - n * p + 1 places can meet that.
+    Shingles of one set alone take up places without making pairs.
+    """
+    rows = sets.join(apart, "id").select("id", "component", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    ordered = rows.join(held, "shingle").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("order"))
+    places = F.expr(f"greatest(0, size(order) - cast(ceil(n * {percent} / 100) as int) + 1)")
+    listed = ordered.select("id", "component", "n", F.size("order").alias("common"), F.posexplode(F.slice("order", F.lit(1), places)).alias("at", "s"))
+    listed = stored(listed.select("id", "component", "n", (F.col("common") - F.col("at")).alias("left"), "s.shingle"), "rare")
+    other = listed.toDF("b", "component_b", "n_b", "left_b", "shingle")
+    enough = f"component < component_b and (100 + {percent}) * least(left, left_b) >= {percent} * (n + n_b)"
+    pairs = stored(listed.withColumnRenamed("id", "a").join(other, "shingle").where(enough).select("a", "b").distinct(), "pairs")
+    discard(listed)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -132,30 +164,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = usable.join(classes.where("rows > 1"), ["same", "n_shingles"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     copies = stored(copies.where("a != b").distinct(), "copies")
     filed = usable.join(copies.select(F.col("a").alias("id")), "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
-    met = stored(filed.join(shared, "key").select("key", "id"), "met")
+    shared = filed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n")).where("least < most")
+    met = stored(filed.join(shared.select("key", "n"), "key"), "met")
 
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     sets = shingle_sets(texts.join(met.select("id").distinct(), "id", "left_semi"), width)
     sets = stored(sets.dropDuplicates(["id"]), "sets")
     linked = F.expr(f"100 * both >= {percent} * either")
-    links = copies.limit(0)
-    placed, enough = met.withColumn("component", F.col("id")), met.count()
-    before = pairs_left(placed)
-    for turn in range(MOST_TURNS):
-        pivots = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "component")).alias("pivot"))
-        pairs = placed.join(pivots, "key").where("component != pivot.component").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
-        links = links.unionByName(stored(compared(pairs.distinct(), sets).where(linked).select("a", "b"), "matched"))
-        placed = stored(with_component(met, links), "placed")
-        left = pairs_left(placed)
-        if left <= enough or left > WORTHWHILE * before:
-            break
-        before = left
-    others = placed.toDF("key", "b", "component_b")
-    rest = placed.withColumnRenamed("id", "a").join(others, "key").where("component < component_b").select("a", "b").distinct()
-    links = links.unionByName(compared(rest, sets).where(linked).select("a", "b")).unionByName(copies)
+    pairs = stored(pivot_pairs(met), "pairs")
+    matched = stored(compared(pairs, sets).where(linked).select("a", "b"), "matched")
+    apart = stored(still_apart(met, components(matched)), "apart")
+    discard(pairs, met)
+    pairs = rare_pairs(apart, sets, percent)
+    links = stored(compared(pairs, sets).where(linked).select("a", "b").unionByName(matched).unionByName(copies), "matched")
+    discard(pairs, apart, sets, matched, copies)
     found = components(links)
-    discard(sets, met)
+    discard(links)
     own = signed.select("id", "n_shingles").join(found, "id", "left")
     component = F.coalesce("component_id", "id")
     return own.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
