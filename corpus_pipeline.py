@@ -16,7 +16,7 @@ from sellerlake.llm.shared import stored
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept, fitted on the labelled ones among them."""
     model = quality_model.fit(docs, jobs.read(spark, folder, "labels"))
-    return quality_model.score(docs, model).where("score >= 0.5").select(docs.columns)
+    return quality_model.score(docs, model, into="__quality").where("__quality >= 0.5").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

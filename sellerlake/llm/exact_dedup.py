@@ -78,8 +78,9 @@ def duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     index = stored(index.repartition("bucket").sortWithinPartitions("bucket", "key"), "text-index")
     content = F.coalesce(F.col(text), F.lit(""))
     own = docs.drop("keep_id", "group_size", "kept", "text_sha256").select("*", F.sha2(content, 256).alias("__sha"), key_of(content).alias("__key"))
-    found = own.join(index, (own["__key"] == index["key"]) & (own["__sha"] == index["text_sha256"]))
-    return found.withColumn("kept", F.col(doc_id).eqNullSafe(F.col("keep_id"))).drop("__sha", "__key", "key", "bucket")
+    index = index.drop("bucket").withColumnRenamed("key", "__held")
+    found = own.join(index, (F.col("__key") == F.col("__held")) & (F.col("__sha") == F.col("text_sha256")))
+    return found.withColumn("kept", F.col(doc_id).eqNullSafe(F.col("keep_id"))).drop("__sha", "__key", "__held")
 
 
 def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

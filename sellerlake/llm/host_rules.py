@@ -79,8 +79,10 @@ def apply_rules(docs: DataFrame, keep: list[str], host: str = "source", text: st
     """Every document's counts, ``base_failed``, its host's rate and ``kept``.
 
     A document is kept if it passes by itself and its host isn't rejected.  Null texts have no
-    words and fail; an empty table gives no rows.
+    words and fail; an empty table gives no rows.  Of the ``keep`` columns, those named like a result are replaced by it.
     """
+    results = {*COUNTS, "base_failed", "host_rate", "host_kept", "kept"}
+    keep = [c for c in keep if c not in results]
     measured = stored(measure(docs, [*dict.fromkeys([*keep, host])], text), "measured")
     verdicts = host_verdicts(measured, host, reject_above).select(F.col(host).alias("__host"), "host_rate", "host_kept")
     joined = measured.join(verdicts, measured[host].eqNullSafe(verdicts["__host"]), "left").drop("__host")

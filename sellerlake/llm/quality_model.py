@@ -38,13 +38,13 @@ def statistics(text: Column) -> Column:
 
 
 def tree_rules(description: str) -> list[str]:
-    """Every path of a tree's printed form as a SQL condition over ``s``, the statistics."""
+    """Every path of a tree's printed form as a SQL condition over ``__s``, the statistics."""
     path, rules = [], []
     for line in description.splitlines():
         step = re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line)
         if step:
             depth = len(step[1])
-            path = [p for p in path if p[0] < depth] + [(depth, f"s.{STATISTICS[int(step[2])]} {step[3]} {float(step[4])!r}D")]
+            path = [p for p in path if p[0] < depth] + [(depth, f"__s.{STATISTICS[int(step[2])]} {step[3]} {float(step[4])!r}D")]
             rules.append(" AND ".join(p[1] for p in path))
     return rules
 
@@ -57,7 +57,7 @@ class RuleEnsemble:
     weights: dict[str, float]
 
     def score(self) -> Column:
-        """The probability of good quality, from the statistics in column ``s``."""
+        """The probability of good quality, from the statistics in column ``__s``."""
         terms = [F.when(F.expr(rule), F.lit(w)).otherwise(F.lit(0.0)) for rule, w in self.weights.items()]
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
@@ -70,14 +70,14 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     """
     chosen = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")).where("label in (0, 1) and id is not null")
     chosen = chosen.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("label", statistics(F.col("text")).alias("s"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("label", statistics(F.col("text")).alias("__s"))
     rows = stored(rows, "labelled")
     balance = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(balance) < 2:
         return RuleEnsemble(20.0 if 1.0 in balance else -20.0 if balance else 0.0, {})
     assemble = lambda df, columns: VectorAssembler(inputCols=columns, outputCol="features").transform(df)
     trees = RandomForestClassifier(labelCol="label", numTrees=12, maxDepth=3, maxBins=64, featureSubsetStrategy="0.6", seed=7)
-    grown = trees.fit(assemble(rows.select("label", "s.*"), STATISTICS).select("label", "features")).trees
+    grown = trees.fit(assemble(rows.select("label", "__s.*"), STATISTICS).select("label", "features")).trees
     rules = [*dict.fromkeys(rule for tree in grown for rule in tree_rules(tree.toDebugString))]
     if not rules:
         return RuleEnsemble(0.0, {})
@@ -86,6 +86,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     return RuleEnsemble(float(model.intercept), {r: float(w) for r, w in zip(rules, model.coefficients.toArray()) if w})
 
 
-def score(docs: DataFrame, model: RuleEnsemble, text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality of each whole text; null counts as empty."""
-    return docs.withColumn("s", statistics(F.col(text))).withColumn("score", model.score()).drop("s")
+def score(docs: DataFrame, model: RuleEnsemble, text: str = "text", into: str = "score") -> DataFrame:
+    """``docs`` with the probability of good quality of each whole text in column ``into``; null counts as empty.
+
+    A column of ``docs`` with that name is replaced.
+    """
+    return docs.withColumn("__s", statistics(F.col(text))).withColumn(into, model.score()).drop("__s")
