@@ -12,7 +12,7 @@ from sellerlake.functions.dates import period
 from sellerlake.operators import finance
 from sellerlake.sources.release import Release, touched
 from sellerlake.sources.schemas import OZON_OPERATIONS, WB_REPORT_ROWS
-from sellerlake.sources.store import cut_lineage, upsert_changed
+from sellerlake.sources.store import cut_lineage, latest_by
 
 KEYS = ["source_platform", "connection_id", "entry_key"]
 
@@ -53,8 +53,9 @@ def stream_finance(spark: SparkSession, landings: dict[str, str], work: str, max
         def merge(batch: DataFrame, batch_id: int, platform=platform, normalize=normalize) -> None:
             release = Release(spark, work)
             entries = cut_lineage(normalize(batch).withColumn("source_platform", F.lit(platform)).select(*schema.fieldNames()))
-            merged, _ = upsert_changed(release.table("finance", schema, touched(entries, month)), entries, KEYS)
-            release.stage("finance", merged, month)
+            held = release.table("finance", schema, touched(entries, month)).withColumn("_new", F.lit(False))
+            both = held.unionByName(entries.withColumn("_new", F.lit(True))).repartition(*KEYS)
+            release.stage("finance", latest_by(both, KEYS, ["_new"]).select(*schema.fieldNames()), month)
             if on_batch is not None:
                 on_batch(release, entries)
             release.commit()
