@@ -24,6 +24,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 REMEMBERED = 400_000
 #: Words of more bytes are merged with a heap, since array rounds grow with the longest word.
 LONG_WORD = 64
+#: Ids turned back into bytes at once.
+DECODED = 1 << 17
 NONE = np.int64(1 << 40)
 
 
@@ -257,10 +259,14 @@ class BytePairs:
         return ragged(self.ids, starts, lengths), counts
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
-        """The texts of consecutive groups of ids, special tokens included."""
+        """The texts of consecutive groups of ids, special tokens included.
+
+        Putting bytes together takes several numbers for each byte, so ids are taken ``DECODED`` at a time.
+        """
         table, at = self.spellings
         lengths = at[ids + 1] - at[ids]
-        text = ragged(table, at[ids], lengths).tobytes()
+        parts = [slice(start, start + DECODED) for start in range(0, len(ids), DECODED)]
+        text = b"".join(ragged(table, at[ids[part]], lengths[part]).tobytes() for part in parts)
         ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
         return [text[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 

@@ -3,13 +3,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sellerlake.llm import encoding, exact_dedup, host_rules, main_text, near_dedup, packing, passages, quality_model, toxicity, web_archive
+from sellerlake.llm.bpe import BytePairs
 from sellerlake.llm.shared import vocabulary_text
 
 RANDOM = random.Random(4)
@@ -66,6 +69,18 @@ def test_encoding_equals_the_tokenizer_and_decodes(docs):
         assert np.frombuffer(r.ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids and r.decoded == text
 
 
+def test_decoding_takes_little_more_memory_than_its_text():
+    coder = BytePairs(vocabulary("byte_bpe_50k.json"))
+    text = "the quick brown fox " * 200_000
+    ids, counts = coder.encode(pa.array([text, "", text]))
+    coder.decode(ids[:1], np.array([1]))
+    tracemalloc.start()
+    found = coder.decode(ids, counts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [text, "", text] and most < 12 * 2 * len(text)
+
+
 def test_exact_duplicates(docs):
     found = {r.doc_id: r for r in exact_dedup.duplicates(docs).collect()}
     assert (found[5].keep_id, found[5].group_size, found[5].kept, found[6].kept) == (6, 3, False, True)
