@@ -176,7 +176,10 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     aside = known.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(min(sample, known.count() // 8))
     plain = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     model = ToxicityModel(*log_ratios(plain.join(known.join(F.broadcast(aside), "id", "left_anti"), "id")))
-    rows = ratios(plain.join(F.broadcast(aside), "id"), model, ["toxic"], "text").toPandas()
+    # Stored, so that the shuffle files of this join with all weights are gone before texts are scored.
+    rated = stored(ratios(plain.join(F.broadcast(aside), "id"), model, ["toxic"], "text"), "rated")
+    rows = rated.toPandas()
+    discard(rated)
     if rows["toxic"].nunique() < 2:
         return model
     slope, intercept = calibrate(spread(rows["ratio"].to_numpy()), rows["toxic"].to_numpy(float))

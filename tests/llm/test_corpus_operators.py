@@ -163,6 +163,25 @@ def test_all_labelled_texts_but_the_calibration_sample_are_counted(spark):
     assert model.weights.count() == 2 * 390  # each text's only word, and the same at its start
 
 
+def test_fitting_leaves_no_join_with_all_weights_on_disk(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def held() -> int:
+        return sum(os.path.getsize(f) for f in str(disk.getAllFiles().mkString("\n")).split("\n") if f.endswith(".data") and os.path.exists(f))
+
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    rows = [(i, " ".join(word() for _ in range(300)), i % 2) for i in range(200)]  # made-up words, half of the texts marked toxic
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    before, limit = held(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # the weights count as too large to send round
+    try:
+        toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert held() - before < 200_000
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav>{0}<h1>Title &amp; more</h1><p>First   <b>words</b> of the text here.</p>"
             "<div class='ad box'>Buy this</div><form>Name</form><p>Last words of the text.</p>{1}<footer>Imprint</footer></body></html>")
