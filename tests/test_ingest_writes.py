@@ -1,5 +1,6 @@
 """Ingest jobs merge into their tables and report what they reject; a second run changes nothing."""
 
+import os
 import shutil
 
 import pytest
@@ -20,6 +21,7 @@ def test_second_run_changes_nothing(spark, data_dir, scratch, job, name):
 
 def test_lines_without_a_report_date_are_reported(spark, data_dir, scratch):
     landings = shutil.copytree(data_dir, f"{scratch}/landings", ignore=shutil.ignore_patterns("wb_report_rows*"))
+    os.chmod(landings, 0o755)  # the copy of a read-only folder is read-only too
     rows = spark.read.schema(WB_REPORT_ROWS).parquet(f"{data_dir}/wb_report_rows.parquet").limit(5).withColumn("rr_dt", F.lit("soon"))
     rows.write.parquet(f"{landings}/wb_report_rows.parquet")
     assert ingest.ingest_wb_finance(spark, landings, scratch).isEmpty()
