@@ -6,9 +6,11 @@ document therefore files every chunk five times, leaving out one component at a
 pairs surely meet under a common key.  At a similarity of 0.8, 12 components differ on average.
 
 Under a key, documents aren't all paired with each other.  First each is compared with one other, the
-pivot: the one that meets most documents under the keys they share, hence the likely original of edited
-copies.  Documents that still meet some of another component are then paired by their rarest
-shingles, which finds every pair that is similar enough and few others, also in a large group.
+pivot: the one that meets most documents under the keys they share and has the fewest shingles of its
+own, hence the likely original of edited copies.  Documents that still meet some of another component
+are then paired by their rarest shingles, which finds every pair that is similar enough.  Few others
+are compared where the original is among the documents; without it, their number grows faster than
+the group.
 """
 
 from __future__ import annotations
@@ -111,14 +113,22 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.select("a", "b", "both", (F.col("sum") - F.col("both")).alias("either"))
 
 
-def pivot_pairs(met: DataFrame) -> DataFrame:
+def lone_shingles(sets: DataFrame) -> DataFrame:
+    """``id`` and ``lone``, how many of its shingles no other set has; ids without any are left out."""
+    held = sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("held"))
+    return held.where("held = 1").groupBy("id").agg(F.count("*").alias("lone"))
+
+
+def pivot_pairs(met: DataFrame, sets: DataFrame) -> DataFrame:
     """At most one pair ``(a, b)`` for each id of ``met`` (``key``, ``id`` and ``n``, the key's rows).
 
-    Of the ids under a key, the pivot is that with the most rows under all its keys; of the pivots of
-    an id's keys, ``b`` is again the first by that order.
+    Of the ids under a key, the pivot is that with the most rows under all its keys and then the fewest
+    shingles of its own, which edits leave behind; of the pivots of an id's keys, ``b`` is again the
+    first by that order.
     """
-    ranked = met.join(met.groupBy("id").agg(F.sum("n").alias("near")), "id")
-    pivots = ranked.groupBy("key").agg(F.max(F.struct("near", "id")).alias("pivot"))
+    near = met.groupBy("id").agg(F.sum("n").alias("near")).join(lone_shingles(sets), "id", "left")
+    ranked = met.join(near.select("id", "near", (-F.coalesce("lone", F.lit(0))).alias("plain")), "id")
+    pivots = ranked.groupBy("key").agg(F.max(F.struct("near", "plain", "id")).alias("pivot"))
     others = met.join(pivots, "key").where("id != pivot.id")
     return others.groupBy(F.col("id").alias("a")).agg(F.max("pivot").alias("pivot")).select("a", F.col("pivot.id").alias("b"))
 
@@ -171,7 +181,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = shingle_sets(texts.join(met.select("id").distinct(), "id", "left_semi"), width)
     sets = stored(sets.dropDuplicates(["id"]), "sets")
     linked = F.expr(f"100 * both >= {percent} * either")
-    pairs = stored(pivot_pairs(met), "pairs")
+    pairs = stored(pivot_pairs(met, sets), "pairs")
     matched = stored(compared(pairs, sets).where(linked).select("a", "b"), "matched")
     apart = stored(still_apart(met, components(matched)), "apart")
     discard(pairs, met)

@@ -43,3 +43,22 @@ def test_edited_copies_form_the_same_groups_as_all_pairs(spark):
     sets = {i: word_pairs(t) for i, t in enumerate(texts)}
     assert {i: r.component_id for i, r in found.items()} == smallest_reachable(sets)
     assert all(r.n_shingles == len(sets[i]) and r.kept == (r.component_id == i) for i, r in found.items())
+
+
+def test_edited_copies_of_one_text_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    rng = random.Random(3)
+    fresh = lambda: "".join(rng.choices("abcdefghij", k=8))  # made-up words
+    base = [fresh() for _ in range(140)]
+    texts = [" ".join(base)]
+    for _ in range(400):
+        words = base[:]
+        for at in rng.sample(range(140), min(int(rng.expovariate(1 / 5)) + 1, 20)):
+            words[at] = fresh()
+        texts.append(" ".join(words))
+    found, plain = [], near_dedup.rare_pairs
+    monkeypatch.setattr(near_dedup, "rare_pairs", lambda *args: found.append(plain(*args)) or found[0])
+    monkeypatch.setattr(near_dedup, "discard", lambda *tables: None)
+    groups = near_dedup.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), width=2)
+    sets = {i: word_pairs(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.component_id for r in groups.collect()} == smallest_reachable(sets)
+    assert found[0].count() < len(texts)
