@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.llm.near_dedup import mixed
 from sellerlake.llm.passages import A, lists, table
-from sellerlake.llm.shared import discard, stored
+from sellerlake.llm.shared import dealt_out, discard, stored
 
 DISCOUNT = 0.75
 #: The share of words in a toxic text that come from the toxic model.
@@ -58,8 +58,9 @@ def evidence(k0: Column, k1: Column, n0: int, n1: int) -> Column:
     return F.greatest(2 * (part(k0, n0) + part(k1, n1)), F.lit(0.0))
 
 
-#: Portions in which pairs are weighed and texts scored; the disk needed for shuffles shrinks with their number.
-PORTIONS = 6
+#: Portions in which pairs are counted, in which each of these is weighed, and in which texts are scored.  The disk
+#: needed for shuffles shrinks with their number.
+COUNTED, WEIGHED, SCORED = 3, 2, 8
 
 
 def weight(ratio: Column) -> Column:
@@ -87,11 +88,12 @@ def sequences(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterat
             yield batch.column("key").to_numpy(zero_copy_only=False)[doc], doc, sizes[doc], before, words, mixed(before * A + words)
 
 
-def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word pair stands in texts of either ``key``, 0 or 1."""
+def pairs_of(batches: Iterator[pa.RecordBatch], portion: int) -> Iterator[pa.RecordBatch]:
+    """How often each word pair stands in texts of either ``key``, 0 or 1, for a portion of the first words."""
     for key, _, _, before, words, pairs in sequences(batches):
+        chosen = before % np.uint64(COUNTED) == portion
         for c in (0, 1):
-            own = np.flatnonzero(key == c)
+            own = np.flatnonzero(chosen & (key == c))
             names, first, counts = np.unique(pairs[own], return_index=True, return_counts=True)
             n = [counts.astype(np.int64) * (c == k) for k in (0, 1)]
             yield table({"name": names, "before": before[own[first]], "word": words[own[first]], "n0": n[0], "n1": n[1]})
@@ -109,9 +111,12 @@ def names_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def log_ratios(rows: DataFrame) -> tuple[DataFrame, float]:
     """Weights of all words and pairs in ``rows`` of ``text`` and ``toxic`` (0 or 1), and that of an unknown word."""
-    pairs = rows.select(F.col("toxic").cast("long").alias("key"), word_names("text").alias("words"))
-    pairs = pairs.mapInArrow(pairs_of, "name long, before long, word long, n0 long, n1 long").groupBy("name", "before", "word")
-    pairs = stored(pairs.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pairs")
+    texts = rows.select(F.col("toxic").cast("long").alias("key"), word_names("text").alias("words"))
+    counts = []
+    for portion in range(COUNTED):
+        some = texts.mapInArrow(partial(pairs_of, portion=portion), "name long, before long, word long, n0 long, n1 long")
+        counts.append(stored(some.groupBy("name", "before", "word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "pairs"))
+    pairs = reduce(DataFrame.unionByName, counts)
 
     both = lambda make: [make(c).alias(f"k{c}") for c in (0, 1)]
     counted = words = stored(pairs.groupBy("word").agg(*both(lambda c: F.sum((F.col(f"n{c}") > 0).cast("long")))), "words")
@@ -124,18 +129,23 @@ def log_ratios(rows: DataFrame) -> tuple[DataFrame, float]:
     ratio = F.log(F.col("p1") / F.col("p0"))
     unknown = float(np.log1p(SHARE * (total.v1 * total.k0 / (total.k1 * total.v0) - 1)))
 
-    before = pairs.groupBy("before").agg(*(F.sum(f"n{c}").alias(f"t{c}") for c in (0, 1)), *(F.sum((F.col(f"n{c}") > 0).cast("long")).alias(f"d{c}") for c in (0, 1)))
+    totals = lambda some: some.groupBy("before").agg(*(F.sum(f"n{c}").alias(f"t{c}") for c in (0, 1)), *(F.sum((F.col(f"n{c}") > 0).cast("long")).alias(f"d{c}") for c in (0, 1)))
     sizes = pairs.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).first()
     each = [F.when(F.col(f"t{c}") > 0, (F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"d{c}") * F.col(f"p{c}")) / F.greatest(F.col(f"t{c}"), F.lit(1)))
             .otherwise(F.col(f"p{c}")) for c in (0, 1)]
     sure = evidence(F.col("n0"), F.col("n1"), sizes.n0, sizes.n1)
     double = ratio + (F.log(each[1] / each[0]) - ratio) * sure / (sure + EVIDENCE)
     parts = [stored(words.select(F.col("word").alias("name"), (weight(ratio) - unknown).cast("float").alias("weight")), "weights")]
-    for portion in range(PORTIONS):
-        some = pairs.where(F.pmod("before", F.lit(PORTIONS)) == portion).join(before, "before").join(words, "word")
-        parts.append(stored(some.select("name", (weight(double) - weight(ratio)).cast("float").alias("weight")), "weights"))
-    discard(pairs, counted)
-    return reduce(DataFrame.unionByName, parts), unknown
+    for count in counts:  # all pairs with the same first word are in one of them
+        for portion in range(WEIGHED):
+            some = count.where(F.pmod(F.xxhash64("before"), F.lit(WEIGHED)) == portion)
+            some = some.join(totals(some), "before").join(words, "word")
+            parts.append(stored(some.select("name", (weight(double) - weight(ratio)).cast("float").alias("weight")), "weights"))
+        discard(count)
+    discard(counted)
+    weights = dealt_out(reduce(DataFrame.unionByName, parts), "name", "weights")
+    discard(*parts)
+    return weights, unknown
 
 
 def ratios(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str, portions: int = 1) -> DataFrame:
@@ -189,4 +199,4 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns and ``score`` from 0 to 1; null and empty texts count as having no toxic word."""
     scaled = model.slope * F.log(LEAST + F.greatest(F.col("ratio"), F.lit(0.0))) + model.intercept
-    return ratios(docs, model, keep, text, PORTIONS).select(*keep, (1 / (1 + F.exp(-scaled))).alias("score"))
+    return ratios(docs, model, keep, text, SCORED).select(*keep, (1 / (1 + F.exp(-scaled))).alias("score"))

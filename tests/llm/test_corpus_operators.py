@@ -182,6 +182,17 @@ def test_fitting_leaves_no_join_with_all_weights_on_disk(spark):
     assert held() - before < 200_000
 
 
+def test_scoring_shuffles_the_words_but_not_the_weights(spark):
+    docs = spark.createDataFrame([(i, f"{BASE} {'vileword' * (i % 2)}", i % 2) for i in range(40)], "doc_id long, text string, toxic int")  # a made-up insult
+    model, limit = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # the weights count as too large to send round
+    try:
+        plan = toxicity.ratios(docs, model, ["doc_id"], "text")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(name#") == 1
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav>{0}<h1>Title &amp; more</h1><p>First   <b>words</b> of the text here.</p>"
             "<div class='ad box'>Buy this</div><form>Name</form><p>Last words of the text.</p>{1}<footer>Imprint</footer></body></html>")
